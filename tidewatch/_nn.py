@@ -96,12 +96,15 @@ class Adam:
             w -= self.lr * (m / c1) / (np.sqrt(v / c2) + ADAM_EPS)
 
 
-def train_epochs(x: np.ndarray, weights: list[np.ndarray], activations: list[str], epochs: int,
-                 batch_size: int, rng: np.random.Generator | None, opt: Adam) -> list[np.ndarray]:
-    """Mini-batch Adam over the rows of ``x``; ``rng`` shuffles each epoch (None keeps order)."""
+def train_epochs(x: np.ndarray, weights: list[np.ndarray], activations: list[str], rngs: list,
+                 batch_size: int, opt: Adam) -> list[np.ndarray]:
+    """Mini-batch Adam over the rows of ``x``, one epoch per entry of ``rngs``.
+
+    Each epoch's generator shuffles the rows (``None`` keeps their order).
+    """
     w = [a.copy() for a in weights]
     n = x.shape[0]
-    for _ in range(epochs):
+    for rng in rngs:
         order = rng.permutation(n) if rng is not None else np.arange(n)
         for s in range(0, n, batch_size):
             xb = x[order[s:s + batch_size]]
