@@ -54,8 +54,27 @@ def replace_infinite(c: Column | str, bound: float = INFINITY_BOUND) -> Column:
 
 
 def clean_number(c: Column | str, fill: float = 0.0, bound: float = INFINITY_BOUND) -> Column:
-    """Parse, then fill missing values and replace infinities: always a finite double."""
-    return replace_infinite(fill_missing(parse_number(c), fill), bound)
+    """Parse, then fill missing values and replace infinities: always a finite double.
+
+    For many columns prefer :func:`tidewatch.operators.cleaning.clean_table`,
+    which parses each value once in its own projection.
+    """
+    return finite_value(parse_number(c), fill, bound)
+
+
+def parse_trimmed(t: Column | str) -> Column:
+    """Read already-trimmed text as a double; anything not a number gives null."""
+    s = _col(t)
+    return F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
+
+
+def finite_value(c: Column | str, fill: float = 0.0, bound: float = INFINITY_BOUND) -> Column:
+    """One flat CASE over a parsed double: null/NaN -> fill, +-Infinity -> +-bound, else the value."""
+    x = _col(c)
+    return (F.when(x.isNull() | F.isnan(x), F.lit(float(fill)))
+            .when(x == F.lit(float("inf")), F.lit(float(bound)))
+            .when(x == F.lit(float("-inf")), F.lit(-float(bound)))
+            .otherwise(x))
 
 
 def benign_flag(c: Column | str, positive: str = "BENIGN") -> Column:

@@ -1,7 +1,8 @@
 """Cleaning operators for text exports: trim, parse, fill, replace infinities, binarize labels.
 
-Each operator is one ``select`` of column expressions, so a cleaning chain
-collapses into a single projection next to the scan; no row is ever dropped.
+Every operator is a narrow projection of built-in column expressions, so
+cleaning runs in generated code next to the scan, with no shuffle and no
+Python; no row is ever dropped.
 """
 
 from __future__ import annotations
@@ -14,10 +15,11 @@ from pyspark.sql import functions as F
 from tidewatch.functions.text import (
     INFINITY_BOUND,
     benign_flag,
-    clean_number,
     fill_missing,
     fill_missing_label,
+    finite_value,
     parse_number,
+    parse_trimmed,
     replace_infinite,
     strip_spaces,
 )
@@ -94,17 +96,24 @@ def replace_infinite_values(df: DataFrame, cols: Sequence[str], bound: float = I
 def clean_table(df: DataFrame, features: Sequence[str], label: str | None = None,
                 positive: str = "BENIGN", keep: Sequence[str] = (),
                 bound: float = INFINITY_BOUND) -> DataFrame:
-    """Strip names, then parse, fill and bound features and binarize the label, in one select.
+    """Strip names, then parse, fill and bound features and binarize the label.
 
     Output: ``keep`` columns as stored, the features as finite doubles, and the
-    label as a 0/1 integer when one is given.  No row is dropped.
+    label as a 0/1 integer when one is given.  No row is dropped.  The work is
+    three narrow projections (trim, parse, finish) so that each value is
+    trimmed and matched against the number pattern once; Catalyst keeps them
+    apart because each stage reuses the previous one's results several times.
     """
     named = strip_column_names(df)
-    cols = [_q(k) for k in keep]
-    cols += [clean_number(_q(f), 0.0, bound).alias(f) for f in features]
+    feats = list(features)
+    kept = [_q(k) for k in keep]
+    lab = [_q(label)] if label is not None else []
+    trimmed = named.select(*kept, *lab, *[strip_spaces(_q(f)).alias(f"_t{i}") for i, f in enumerate(feats)])
+    parsed = trimmed.select(*kept, *lab, *[parse_trimmed(F.col(f"_t{i}")).alias(f"_p{i}") for i in range(len(feats))])
+    cols = kept + [finite_value(F.col(f"_p{i}"), 0.0, bound).alias(f) for i, f in enumerate(feats)]
     if label is not None:
         cols.append(benign_flag(_q(label), positive).alias(label))
-    return named.select(*cols)
+    return parsed.select(*cols)
 
 
 def clean_flows(df: DataFrame, keep: Sequence[str] = ("flow_id", "sensor_id", "start_time")) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tidewatch.functions.arrays import minmax_scale_array
 from tidewatch.functions.text import (
     benign_flag,
-    clean_number,
     fill_missing,
     fill_missing_label,
     parse_number,
@@ -25,7 +24,7 @@ from tidewatch.operators import classification as clf
 from tidewatch.operators import features as feat
 from tidewatch.operators import inference as inf
 from tidewatch.operators import scoring as sc
-from tidewatch.operators.cleaning import FLOW_FEATURES, clean_flows
+from tidewatch.operators.cleaning import FLOW_FEATURES, clean_flows, clean_table
 from tidewatch.sources.models import Autoencoder, load_model
 from tidewatch.sources.tables import broadcast_if_small, materialise, read_table, with_one_row
 from tidewatch.workspace import new_work_dir
@@ -70,7 +69,7 @@ def fill_missing_flow_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replace_infinite_flow_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fully cleaned features: missing values 0, infinities +-1e10, other values kept."""
-    return flows(spark, data_dir).select("flow_id", *[clean_number(c).alias(c) for c in FLOW_FEATURES])
+    return clean_table(flows(spark, data_dir), FLOW_FEATURES, keep=("flow_id",))
 
 
 def clean_flow_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
