@@ -91,3 +91,21 @@ def sample_digit_reconstructions(spark: SparkSession, data_dir: str, n: int = 5,
     drawn = test.orderBy(F.xxhash64(F.lit(seed), F.col("image_id")), F.col("image_id")).limit(n)
     coded = inf.encode(drawn, model, "scaled", "code")
     return inf.decode(coded, model, "code", "reconstruction").select("image_id", "scaled", "code", "reconstruction")
+
+
+# --- reference SQL (DuckDB) ----------------------------------------------------------------------
+
+FLATTEN_DIGIT_IMAGES_SQL = """
+SELECT image_id, flatten(pixels) AS vector, coalesce(len(flatten(pixels)), 0) AS n_values FROM digit_images
+"""
+
+SCALE_DIGIT_PIXELS_SQL = """
+SELECT image_id, list_transform(pixels, lambda r: list_transform(r, lambda p: p / 255.0)) AS scaled FROM digit_images
+"""
+
+RESHAPE_DIGIT_VECTORS_SQL = """
+SELECT image_id,
+       CASE WHEN len(flatten(pixels)) = 784
+            THEN list_transform(range(0, 28), lambda r: flatten(pixels)[r * 28 + 1 : r * 28 + 28]) END AS image
+FROM digit_images
+"""

@@ -332,3 +332,89 @@ def approx_per_sensor_error_quantiles(spark: SparkSession, data_dir: str) -> Dat
                             groups=["sensor_id"])
     return q.select("sensor_id", "n_rows", F.col("q50").alias("p50"), F.col("q95").alias("p95"),
                     F.col("q99").alias("p99"))
+
+
+# --- reference SQL (DuckDB) for the jobs whose result SQL can state -------------------------------
+
+_SQL_NUMBER = "'[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|Infinity|-Infinity|NaN'"
+
+
+def _sql_parse(c: str) -> str:
+    return f"CASE WHEN regexp_full_match(trim({c}), {_SQL_NUMBER}) THEN TRY_CAST(trim({c}) AS DOUBLE) END"
+
+
+def _sql_fill(c: str) -> str:
+    p = _sql_parse(c)
+    return f"CASE WHEN ({p}) IS NULL OR isnan({p}) THEN 0.0 ELSE {p} END"
+
+
+def _sql_clean(c: str) -> str:
+    f = _sql_fill(c)
+    return f"CASE WHEN ({f}) = 'Infinity'::DOUBLE THEN 1e10 WHEN ({f}) = '-Infinity'::DOUBLE THEN -1e10 ELSE {f} END"
+
+
+_SQL_BENIGN = "CASE WHEN trim(label) = 'BENIGN' THEN 1 ELSE 0 END"
+
+TRIM_FLOW_VALUES_SQL = ("SELECT flow_id, " + ", ".join(f"trim({c}) AS {c}" for c in FLOW_FEATURES + ["label"])
+                        + " FROM flow_records")
+
+FILL_MISSING_FLOW_LABELS_SQL = """
+SELECT flow_id, label AS raw_label,
+       CASE WHEN label IS NULL OR lower(trim(label)) = 'nan' THEN '0' ELSE trim(label) END AS label
+FROM flow_records
+"""
+
+BINARIZE_FLOW_LABELS_SQL = f"SELECT flow_id, label AS raw_label, {_SQL_BENIGN} AS is_benign FROM flow_records"
+
+CAST_FLOW_FEATURES_SQL = ("SELECT flow_id, " + ", ".join(f"{_sql_parse(c)} AS {c}" for c in FLOW_FEATURES)
+                          + " FROM flow_records")
+
+FILL_MISSING_FLOW_FEATURES_SQL = ("SELECT flow_id, " + ", ".join(f"{_sql_fill(c)} AS {c}" for c in FLOW_FEATURES)
+                                  + " FROM flow_records")
+
+REPLACE_INFINITE_FLOW_FEATURES_SQL = ("SELECT flow_id, " + ", ".join(f"{_sql_clean(c)} AS {c}" for c in FLOW_FEATURES)
+                                      + " FROM flow_records")
+
+CLEAN_FLOW_RECORDS_SQL = ("SELECT flow_id, sensor_id, start_time, "
+                          + ", ".join(f"{_sql_clean(c)} AS {c}" for c in FLOW_FEATURES)
+                          + f", {_SQL_BENIGN} AS label FROM flow_records")
+
+ASSEMBLE_FLOW_FEATURE_VECTORS_SQL = (f"SELECT flow_id, {_SQL_BENIGN} AS label, ["
+                                     + ", ".join(_sql_clean(c) for c in FLOW_FEATURES)
+                                     + "] AS features FROM flow_records")
+
+FLOW_FEATURE_RANGES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, {i + 1} AS position, min({_sql_clean(c)}) AS min_value, "
+    f"max({_sql_clean(c)}) AS max_value FROM flow_records" for i, c in enumerate(FLOW_FEATURES))
+
+FLOW_LABEL_BALANCE_SQL = """
+SELECT trim(label) AS label_text,
+       CASE WHEN trim(label) = 'BENIGN' THEN 1 ELSE 0 END AS is_benign,
+       count(*) AS n_rows,
+       count(*) / (SELECT count(*) FROM flow_records) AS share
+FROM flow_records GROUP BY trim(label)
+"""
+
+
+def _sql_class(c: str) -> str:
+    t = f"trim({c})"
+    return (f"CASE WHEN {c} IS NULL THEN 'null' WHEN {t} = '' THEN 'empty' WHEN {t} = 'NaN' THEN 'nan' "
+            f"WHEN {t} = 'Infinity' THEN 'pos_inf' WHEN {t} = '-Infinity' THEN 'neg_inf' "
+            f"WHEN NOT regexp_full_match({t}, {_SQL_NUMBER}) THEN 'not_number' ELSE 'valid' END")
+
+
+FLOW_VALUE_QUALITY_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, count(*) AS n_rows, "
+    + ", ".join(f"count(*) FILTER (WHERE {_sql_class(c)} = '{k}') AS n_{k}" for k in VALUE_CLASSES)
+    + f", count(*) FILTER (WHERE {c} <> trim({c})) AS n_padded FROM flow_records" for c in FLOW_FEATURES)
+
+ENROLLED_SENSOR_CLIENTS_SQL = """
+SELECT s.sensor_id, s.site, count(f.flow_id) AS n_flows,
+       min(f.start_time) AS first_start, max(f.start_time) AS last_start
+FROM sensors s
+LEFT JOIN flow_records f
+  ON f.sensor_id = s.sensor_id AND s.installed_at <= f.start_time
+ AND (s.retired_at IS NULL OR s.retired_at > f.start_time)
+WHERE s.enrolled
+GROUP BY s.sensor_id, s.site
+"""

@@ -24,3 +24,13 @@ def ingest_flow_export(spark: SparkSession, csv_dir: str, out_dir: str | None =
 def read_clinical_csv(spark: SparkSession, csv_path: str) -> DataFrame:
     """A clinical CSV export with column types inferred from its values."""
     return read_csv_inferred(spark, csv_path)
+
+
+# --- reference SQL (DuckDB) ----------------------------------------------------------------------
+
+STRIP_FLOW_HEADER_NAMES_SQL = """
+SELECT file_name, CAST(p AS INTEGER) AS position, raw_name, trim(raw_name) AS name
+FROM (SELECT file_name, unnest(string_split(line, ',')) AS raw_name,
+             generate_subscripts(string_split(line, ','), 1) AS p
+      FROM flow_csv_lines WHERE line_no = 1)
+"""

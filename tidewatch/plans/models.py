@@ -83,3 +83,53 @@ def register_model_version(spark: SparkSession, data_dir: str, path: str | None
     reg = spark.read.parquet(f"{path}/model_tensors")
     return reg.groupBy("model_id", "client_id").agg(F.count(F.lit(1)).cast("int").alias("n_tensors"),
                                                     F.sum(F.size("values")).cast("long").alias("n_parameters"))
+
+
+# --- reference SQL (DuckDB) ----------------------------------------------------------------------
+
+AVERAGE_CLIENT_WEIGHTS_SQL = """
+WITH t AS (
+  SELECT tensor, shape, client_id, values FROM model_tensors
+  WHERE model_id = 'flows-tiny-round1' AND client_id IS NOT NULL
+), meta AS (
+  SELECT tensor, any_value(shape) AS shape, count(DISTINCT client_id) AS n_clients FROM t GROUP BY tensor
+), e AS (
+  SELECT tensor, unnest(values) AS v, generate_subscripts(values, 1) AS p FROM t
+), m AS (
+  SELECT tensor, list(mean_v ORDER BY p) AS values
+  FROM (SELECT tensor, p, avg(v) AS mean_v FROM e GROUP BY tensor, p) GROUP BY tensor
+)
+SELECT meta.tensor, meta.shape, meta.n_clients, m.values FROM meta JOIN m USING (tensor)
+"""
+
+WEIGHTED_AVERAGE_CLIENT_WEIGHTS_SQL = """
+WITH t AS (
+  SELECT tensor, shape, client_id, n_rows, values FROM model_tensors
+  WHERE model_id = 'flows-tiny-round1' AND client_id IS NOT NULL
+), meta AS (
+  SELECT tensor, any_value(shape) AS shape, sum(n_rows) AS n_rows FROM t GROUP BY tensor
+), e AS (
+  SELECT tensor, n_rows, unnest(values) AS v, generate_subscripts(values, 1) AS p FROM t
+), m AS (
+  SELECT tensor, list(mean_v ORDER BY p) AS values
+  FROM (SELECT tensor, p, sum(n_rows * v) / sum(n_rows) AS mean_v FROM e GROUP BY tensor, p) GROUP BY tensor
+)
+SELECT meta.tensor, meta.shape, meta.n_rows, m.values FROM meta JOIN m USING (tensor)
+"""
+
+LOAD_SAVED_MODEL_SQL = """
+SELECT t.model_id, t.client_id, CAST(count(*) AS INTEGER) AS n_tensors, sum(len(t.values)) AS n_parameters,
+       coalesce(
+         any_value(s.widths) IS NOT NULL
+         AND count(*) = 2 * (len(any_value(s.widths)) - 1)
+         AND list_sort(list(t.tensor)) = range(0, 2 * (len(any_value(s.widths)) - 1))
+         AND bool_and(
+               t.shape = CASE WHEN t.tensor % 2 = 0
+                              THEN [s.widths[t.tensor // 2 + 1], s.widths[t.tensor // 2 + 2]]
+                              ELSE [s.widths[t.tensor // 2 + 2]] END
+               AND len(t.values) = list_product(t.shape)
+               AND NOT list_contains(list_transform(t.values, lambda x: x IS NULL), true)),
+         false) AS valid
+FROM model_tensors t LEFT JOIN model_specs s USING (model_id)
+GROUP BY t.model_id, t.client_id
+"""
