@@ -90,7 +90,12 @@ def fill_missing_label(c: Column | str, fill: str = "0") -> Column:
 
 def value_class(c: Column | str) -> Column:
     """Classify a raw text value: null, empty, nan, pos_inf, neg_inf, not_number or valid."""
-    s = strip_spaces(c)
+    return value_class_of_trimmed(strip_spaces(c))
+
+
+def value_class_of_trimmed(t: Column | str) -> Column:
+    """:func:`value_class` of text that is already trimmed of surrounding spaces."""
+    s = _col(t)
     return (
         F.when(s.isNull(), F.lit("null"))
         .when(s == F.lit(""), F.lit("empty"))

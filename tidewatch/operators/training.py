@@ -194,7 +194,7 @@ def run_pass(spark, prep: Prepared, starts: dict, cfg: PassConfig) -> DataFrame:
     return table.groupBy(CLIENT, SHARD).applyInArrow(train_shard, PASS_SCHEMA)
 
 
-def merge_pass(pass_out: DataFrame, across_clients: str | None) -> DataFrame:
+def merge_pass(pass_out: DataFrame, across_clients: str | None, single_client: bool = False) -> DataFrame:
     """Merge shard weights per client (by rows), then optionally across clients.
 
     ``across_clients``: None keeps one model per client; ``"mean"`` or
@@ -214,6 +214,11 @@ def merge_pass(pass_out: DataFrame, across_clients: str | None) -> DataFrame:
     if across_clients is None:
         return per_client.select(CLIENT, "kind", "tensor", "shape", vector_to_array("_v").alias("values"), "n_rows",
                                  "steps", "sse_start", "sse_end")
+    if single_client:
+        # One client: its merged shards already are the model; skip the second aggregation.
+        return per_client.select(F.lit(None).cast("long").alias(CLIENT), "kind", "tensor", "shape",
+                                 vector_to_array("_v").alias("values"), "n_rows", "steps", "sse_start", "sse_end",
+                                 F.lit(1).cast("long").alias("n_clients"))
     weight = F.col("n_rows").cast("double") if across_clients == "weighted" else F.lit(1.0)
     merged = per_client.groupBy("kind", "tensor").agg(
         Summarizer.mean(F.col("_v"), weight).alias("_v"),
@@ -302,7 +307,7 @@ def train_rounds(spark, prep: Prepared, template: Autoencoder, start_weights, ro
         cfg = PassConfig(acts, local_epochs, batch_size, shuffle, seed, (r - 1) * local_epochs, carry_optimizer,
                          measure_start=track_loss and pending is not None,
                          measure_end=track_loss and per_client_end and r == first_round + rounds - 1)
-        res = collect_merged(merge_pass(run_pass(spark, prep, starts, cfg), merge), n_t)
+        res = collect_merged(merge_pass(run_pass(spark, prep, starts, cfg), merge, len(prep.client_rows) == 1), n_t)
         if pending is not None:
             pending.loss = _loss(res.sse_start, prep.n_rows, width)
             history.append(pending)
@@ -321,7 +326,7 @@ def train_rounds(spark, prep: Prepared, template: Autoencoder, start_weights, ro
     if pending is not None:
         if track_loss and pending.loss is None:
             ev = PassConfig(acts, 0, batch_size, False, seed, 0, False, measure_start=True)
-            res = collect_merged(merge_pass(run_pass(spark, prep, starts, ev), merge), n_t)
+            res = collect_merged(merge_pass(run_pass(spark, prep, starts, ev), merge, len(prep.client_rows) == 1), n_t)
             pending.loss = _loss(res.sse_start, prep.n_rows, width)
             if merge is None:
                 pending.client_losses = {c: res.sse_start[c] / (res.n_rows[c] * width) for c in res.weights}

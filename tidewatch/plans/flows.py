@@ -18,7 +18,7 @@ from tidewatch.functions.text import (
     fill_missing_label,
     parse_number,
     strip_spaces,
-    value_class,
+    value_class_of_trimmed,
 )
 from tidewatch.operators import classification as clf
 from tidewatch.operators import features as feat
@@ -26,7 +26,7 @@ from tidewatch.operators import inference as inf
 from tidewatch.operators import scoring as sc
 from tidewatch.operators.cleaning import FLOW_FEATURES, clean_flows, clean_table
 from tidewatch.sources.models import Autoencoder, load_model
-from tidewatch.sources.tables import broadcast_if_small, materialise, read_table, with_one_row
+from tidewatch.sources.tables import broadcast_if_small, materialise, read_table, spread, with_one_row
 from tidewatch.workspace import new_work_dir
 
 FLOW_MODEL = "flows-tiny-v1"
@@ -169,16 +169,19 @@ VALUE_CLASSES = ["null", "empty", "nan", "pos_inf", "neg_inf", "not_number", "va
 def flow_value_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature, counts of each value class and of padded values, before any cleaning.
 
-    One aggregate pass computes all 20 x 8 counts; the one-row result is then
-    turned into one row per feature.
+    Each value is classified once in a projection; one aggregate pass then
+    counts all 20 x 8 classes, and the one-row result becomes one row per feature.
     """
-    raw = flows(spark, data_dir)
+    raw = spread(flows(spark, data_dir).select(*FLOW_FEATURES))
+    trimmed = raw.select(*[strip_spaces(c).alias(f"t{i}") for i, c in enumerate(FLOW_FEATURES)],
+                         *[F.col(c).alias(f"r{i}") for i, c in enumerate(FLOW_FEATURES)])
+    classes = trimmed.select(*[value_class_of_trimmed(F.col(f"t{i}")).alias(f"k{i}") for i in range(len(FLOW_FEATURES))],
+                             *[(F.col(f"r{i}") != F.col(f"t{i}")).alias(f"p{i}") for i in range(len(FLOW_FEATURES))])
     aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for i, c in enumerate(FLOW_FEATURES):
-        cls = value_class(c)
-        aggs += [F.count_if(cls == F.lit(k)).alias(f"{k}_{i}") for k in VALUE_CLASSES]
-        aggs.append(F.count_if(F.col(c) != strip_spaces(c)).alias(f"padded_{i}"))
-    wide = raw.agg(*aggs)
+    for i in range(len(FLOW_FEATURES)):
+        aggs += [F.count_if(F.col(f"k{i}") == F.lit(k)).alias(f"{k}_{i}") for k in VALUE_CLASSES]
+        aggs.append(F.count_if(F.col(f"p{i}")).alias(f"padded_{i}"))
+    wide = classes.agg(*aggs)
     entries = [F.struct(F.lit(c).alias("feature"), F.col("n_rows"),
                         *[F.col(f"{k}_{i}").alias(f"n_{k}") for k in VALUE_CLASSES],
                         F.col(f"padded_{i}").alias("n_padded"))
@@ -190,7 +193,7 @@ def flow_value_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flow_intrusion_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit benign-versus-attack logistic regression on all cleaned flows and score the same flows."""
-    clean = materialise(clean_flows(flows(spark, data_dir), keep=()))
+    clean = materialise(spread(clean_flows(flows(spark, data_dir), keep=())))
     model = clf.fit_logistic(clean, FLOW_FEATURES, "label")
     scored = clf.predict_logistic(clean, model, FLOW_FEATURES)
     acc = clf.accuracy(scored.withColumn("_b", F.col("label")), "label", "prediction")
@@ -204,7 +207,7 @@ def scored_flows(spark: SparkSession, data_dir: str, keep=("flow_id", "sensor_id
                  with_label: bool = False) -> DataFrame:
     """Cleaned flows with their reconstruction error under the saved flow model."""
     model = flow_model(spark, data_dir)
-    clean = clean_flows(flows(spark, data_dir), keep=tuple(keep))
+    clean = clean_flows(spread(flows(spark, data_dir)), keep=tuple(keep))
     x = model_inputs(clean, model)
     cols = list(keep) + (["label"] if with_label else [])
     return x.select(*cols, inf.error_column(x, model, "scaled").alias("error"))
@@ -295,8 +298,8 @@ def flagged_flows_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def per_sensor_error_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's exact 95th-percentile error and the flows above it."""
     errors = materialise(scored_flows(spark, data_dir, keep=("sensor_id",)))
-    f = sc.flag_by_percentile(errors, "error", 0.95, groups=["sensor_id"])
-    th = sc.exact_percentile(errors, "error", 0.95, groups=["sensor_id"])
+    th = materialise(sc.exact_percentile(errors, "error", 0.95, groups=["sensor_id"]))
+    f = sc.flag_by_percentile(errors, "error", 0.95, groups=["sensor_id"], thresholds=th)
     above = f.groupBy("sensor_id").agg(F.sum("flag").cast("long").alias("n_above"))
     return sc.join_on_groups(th, above, ["sensor_id"], broadcast=False).select(
         "sensor_id", "n_rows", "threshold", "n_above")
@@ -320,6 +323,23 @@ def top_anomalous_flows(spark: SparkSession, data_dir: str, k: int = 100) -> Dat
                       F.col("raw_label").alias("label"), "error")
 
 
+def attack_detection_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trimmed label: flows and the share flagged by the table-wide percentile threshold.
+
+    Shows which attack types the saved model separates from benign traffic;
+    null labels form one group.
+    """
+    model = flow_model(spark, data_dir)
+    raw = flows(spark, data_dir).withColumn("label_text", strip_spaces("label"))
+    x = model_inputs(clean_flows(raw, keep=("label_text",)), model)
+    errors = materialise(x.select("label_text", inf.error_column(x, model, "scaled").alias("error")))
+    f = sc.flag_by_percentile(errors, "error", 0.95)
+    return f.groupBy("label_text").agg(F.count(F.lit(1)).alias("n_rows"),
+                                       F.sum("flag").cast("long").alias("n_flagged"),
+                                       F.avg("error").alias("mean_error")) \
+        .withColumn("flag_rate", F.col("n_flagged") / F.col("n_rows"))
+
+
 def approx_flow_error_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 95th-percentile error from a mergeable sketch."""
     q = sc.approx_quantiles(scored_flows(spark, data_dir, keep=()), "error", [0.95])
