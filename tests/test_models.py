@@ -112,6 +112,10 @@ def test_client_gradient_step_is_exact_with_and_without_shards(spark):
     m = _model()
     out = {(r.client_id, r.tensor): np.array(r["values"]) for r in
            tr.client_gradient_step(df, "x", "client", m).collect()}
+    sharded = {(r.client_id, r.tensor): np.array(r["values"]) for r in
+               tr.client_gradient_step(df, "x", "client", m, rows_per_shard=7).collect()}
+    for key, v in out.items():
+        assert np.allclose(sharded[key], v, atol=1e-12)
     for c in range(4):
         xc = x[np.arange(len(x)) % 4 == c]
         _, g = _nn.gradients(xc, m.weights, m.activations)
@@ -188,3 +192,21 @@ def test_cnn_matches_naive_loop(spark):
         p /= p.sum()
         assert np.allclose(got[i].probabilities, p, atol=1e-9)
         assert got[i].predicted_class == int(np.argmax(p))
+
+
+def test_heart_logistic_score_equations_hold(spark, sf001):
+    """At the fitted coefficients the gradient of the log-likelihood is near zero for every term."""
+    from tidewatch.operators.cleaning import HEART_LABEL, HEART_MEASURES, usable_heart_rows
+    from tidewatch.plans import heart
+    from tidewatch.sources.tables import read_table
+
+    coef = {r.term: r.coefficient for r in heart.fit_heart_logistic(spark, sf001).collect()}
+    usable = usable_heart_rows(read_table(spark, sf001, "heart_records"))[0].select(*HEART_MEASURES, HEART_LABEL)
+    data = np.array(usable.collect(), dtype=float)
+    x, y = data[:, :-1], data[:, -1]
+    beta = np.array([coef[m] for m in HEART_MEASURES])
+    p = 1 / (1 + np.exp(-(coef["intercept"] + x @ beta)))
+    terms = np.column_stack([np.ones(len(y)), x])
+    grad = terms.T @ (y - p)
+    bound = 1e-3 * len(y) * np.abs(terms).max(axis=0)
+    assert np.all(np.abs(grad) <= bound)

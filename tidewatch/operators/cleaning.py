@@ -131,10 +131,11 @@ def heart_measures_as_numbers(df: DataFrame, keep: Sequence[str] = ("record_id",
 
 
 def usable_heart_rows(df: DataFrame, keep: Sequence[str] = ("record_id", "site_id", "recorded_at")) -> tuple[DataFrame, DataFrame]:
-    """Split clinical rows into those whose 13 measures and target all read as non-NaN numbers, and the rest."""
+    """Split clinical rows into those whose 13 measures and target all read as finite numbers, and the rest."""
     parsed = heart_measures_as_numbers(df, keep=keep, with_target=True)
     ok = F.lit(True)
     for c in HEART_MEASURES + [HEART_LABEL]:
-        ok = ok & F.col(c).isNotNull() & ~F.isnan(F.col(c))
+        v = F.col(c)
+        ok = ok & v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
     flagged = parsed.withColumn("_usable", ok)
     return flagged.filter("_usable").drop("_usable"), flagged.filter(~F.col("_usable")).drop("_usable")

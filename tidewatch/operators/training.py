@@ -361,7 +361,7 @@ def fit_autoencoder(df: DataFrame, x: str, template: Autoencoder, epochs: int, b
 
 
 def client_gradient_step(df: DataFrame, x: str, client: str, model: Autoencoder, lr: float = 0.001,
-                         eps: float = 1e-7) -> DataFrame:
+                         eps: float = 1e-7, rows_per_shard: int = 16384) -> DataFrame:
     """Every client takes one full-batch Adam step from the same weights (T3, first step).
 
     Each task emits the gradient *sums* of its shard; Spark sums them per
@@ -371,7 +371,7 @@ def client_gradient_step(df: DataFrame, x: str, client: str, model: Autoencoder,
     Returns client_id, tensor, n_rows and the updated values.
     """
     spark = df.sparkSession
-    prep = prepare(df, x, model.widths[0], client, name="step")
+    prep = prepare(df, x, model.widths[0], client, rows_per_shard, name="step")
     width = prep.width
     acts = list(model.activations)
     bc = spark.sparkContext.broadcast([np.asarray(w) for w in model.weights])
