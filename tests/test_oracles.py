@@ -1,4 +1,4 @@
-"""Every job with reference SQL matches DuckDB on the sf0.01 tables."""
+"""Every job whose result is also stated as DuckDB SQL matches it on the sf0.01 tables."""
 
 from __future__ import annotations
 

@@ -93,7 +93,7 @@ def sample_digit_reconstructions(spark: SparkSession, data_dir: str, n: int = 5,
     return inf.decode(coded, model, "code", "reconstruction").select("image_id", "scaled", "code", "reconstruction")
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------------------------------
+# --- the same results stated as DuckDB SQL, checked against the jobs by the tests ---
 
 FLATTEN_DIGIT_IMAGES_SQL = """
 SELECT image_id, flatten(pixels) AS vector, coalesce(len(flatten(pixels)), 0) AS n_values FROM digit_images

@@ -354,7 +354,7 @@ def approx_per_sensor_error_quantiles(spark: SparkSession, data_dir: str) -> Dat
                     F.col("q99").alias("p99"))
 
 
-# --- reference SQL (DuckDB) for the jobs whose result SQL can state -------------------------------
+# --- the same results stated as DuckDB SQL, checked against the jobs by the tests ---
 
 _SQL_NUMBER = "'[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|Infinity|-Infinity|NaN'"
 

@@ -26,7 +26,7 @@ def read_clinical_csv(spark: SparkSession, csv_path: str) -> DataFrame:
     return read_csv_inferred(spark, csv_path)
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------------------------------
+# --- the same results stated as DuckDB SQL, checked against the jobs by the tests ---
 
 STRIP_FLOW_HEADER_NAMES_SQL = """
 SELECT file_name, CAST(p AS INTEGER) AS position, raw_name, trim(raw_name) AS name

@@ -85,7 +85,7 @@ def register_model_version(spark: SparkSession, data_dir: str, path: str | None
                                                     F.sum(F.size("values")).cast("long").alias("n_parameters"))
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------------------------------
+# --- the same results stated as DuckDB SQL, checked against the jobs by the tests ---
 
 AVERAGE_CLIENT_WEIGHTS_SQL = """
 WITH t AS (

@@ -1,4 +1,4 @@
-"""Scoring 64-step flow traces with the project's 1-D convolutional network."""
+"""Scoring 64-step flow traces with a three-branch 1-D convolutional network."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ def flow_sequence_cnn_scoring(spark: SparkSession, data_dir: str, weights=None)
     """Twelve class probabilities and the arg-max class for every complete 64-step trace.
 
     Without ``weights`` the network uses the deterministic stand-in weights
-    (the project defines the network but ships no trained weights).
+    (the network's layout is fixed, but no trained weights for it exist yet).
     """
     seqs = read_table(spark, data_dir, "flow_sequences")
     complete = seqs.filter(F.coalesce((F.size("steps") == STEPS) & ~F.exists("steps", lambda v: v.isNull()),
