@@ -59,3 +59,13 @@ def accuracy(df: DataFrame, label: str, prediction: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col(label).cast("double") == F.col(prediction).cast("double")).alias("n_correct"),
     ).withColumn("accuracy", F.try_divide(F.col("n_correct").cast("double"), F.col("n_rows").cast("double")))
+
+
+def filter_correct(df: DataFrame, label: str, prediction: str) -> DataFrame:
+    """Rows whose prediction equals their label."""
+    return df.filter(F.col(label).cast("double") == F.col(prediction).cast("double"))
+
+
+def count_rows(df: DataFrame) -> DataFrame:
+    """One row: n_rows."""
+    return df.agg(F.count(F.lit(1)).alias("n_rows"))

@@ -63,3 +63,39 @@ def assign_clients(df: DataFrame, n: int, key_cols: Sequence[str] | None = None,
     """
     keys = list(key_cols or df.columns)
     return df.withColumn(out, F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in keys]), F.lit(n)).cast("int"))
+
+
+def select_features(df: DataFrame, include: Sequence[str] | None = None, exclude: Sequence[str] = (),
+                    keep: Sequence[str] = ()) -> DataFrame:
+    """Pick feature columns: an ordered list, or every column but ``exclude`` (for example the label).
+
+    ``keep`` columns (keys) come first and are never treated as features.
+    """
+    feats = list(include) if include is not None else [c for c in df.columns if c not in set(exclude) | set(keep)]
+    return df.select(*[F.col(f"`{c}`") for c in list(keep) + feats])
+
+
+def vectors_to_arrays(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
+    """MLlib vectors as dense ``array<double>`` columns, computed in the JVM (no collect)."""
+    from pyspark.ml.functions import vector_to_array
+
+    return df.withColumn(out or col, vector_to_array(F.col(col)))
+
+
+def scale_pixel_images(df: DataFrame, col: str, divisor: float = 255.0, out: str | None = None) -> DataFrame:
+    """Pixel intensities divided by ``divisor``, nesting kept (null stays null)."""
+    from tidewatch.functions.arrays import scale_pixels
+
+    return df.withColumn(out or col, scale_pixels(col, divisor))
+
+
+def flatten_images(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
+    """Row-major flattening of ``array<array<...>>`` images."""
+    return df.withColumn(out or col, F.flatten(F.col(col)))
+
+
+def reshape_images(df: DataFrame, col: str, height: int, width: int, out: str | None = None) -> DataFrame:
+    """The inverse of :func:`flatten_images`; null unless the vector has height x width values."""
+    from tidewatch.functions.arrays import reshape_vector
+
+    return df.withColumn(out or col, reshape_vector(col, height, width))

@@ -166,3 +166,12 @@ def cnn_stand_in_weights(length: int = 64, classes: int = 12) -> list[np.ndarray
         p = np.arange(int(np.prod(shape)), dtype=np.int64)
         out.append((((31 * p + 17 * t) % 19) - 9).astype(np.float64).reshape(shape) / 50.0)
     return out
+
+
+def score_cnn(df: DataFrame, x: str, weights: list[np.ndarray] | None = None, length: int = 64,
+              probabilities: str = "probabilities", predicted_class: str = "predicted_class") -> DataFrame:
+    """Append class probabilities and the arg-max class (lowest index on ties) for each trace."""
+    udf = cnn_udf(df, weights or cnn_stand_in_weights(length), length)
+    scored = df.withColumn("_tw_cnn", udf(F.col(x)))
+    return scored.withColumn(probabilities, F.col("_tw_cnn.probabilities")) \
+        .withColumn(predicted_class, F.col("_tw_cnn.predicted_class")).drop("_tw_cnn")

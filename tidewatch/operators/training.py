@@ -424,3 +424,110 @@ def client_error_udf(df: DataFrame, models: dict, width: int, activations: list)
         return pa.array(err, mask=~(ok & ~np.isnan(err)))
 
     return client_error
+
+
+# --- operators built on the pass machinery ------------------------------------------------------
+
+def fresh_client_weights(template: Autoencoder, clients, seed: int) -> dict:
+    """Independently initialised (Glorot-uniform) weights per client, seeded by client."""
+    from tidewatch._nn import glorot_init
+
+    return {c: glorot_init(template.widths, np.random.default_rng([seed, _client_code(c)])) for c in clients}
+
+
+def fit_per_client(df: DataFrame, x: str, client: str, template: Autoencoder, epochs: int = 10,
+                   batch_size: int = 256, seed: int = 0, rows_per_shard: int = 16384,
+                   fresh: bool = True) -> tuple[dict, dict, dict]:
+    """Train an independent model on each client's rows; models are never merged across clients.
+
+    ``fresh`` gives every client its own seeded initial weights (else all start
+    from ``template``).  Returns (weights per client, loss per client on its own
+    rows after training, rows per client).
+    """
+    spark = df.sparkSession
+    prep = prepare(df, x, template.widths[0], client, rows_per_shard, name="per_client")
+    try:
+        starts = fresh_client_weights(template, prep.client_rows, seed) if fresh else \
+            {c: template.weights for c in prep.client_rows}
+        if prep.single_shard:
+            final, hist = train_rounds(spark, prep, template, starts, rounds=1, local_epochs=epochs,
+                                       batch_size=batch_size, seed=seed, merge=None, track_loss=True)
+        else:
+            final, hist = train_rounds(spark, prep, template, starts, rounds=epochs, local_epochs=1,
+                                       batch_size=batch_size, seed=seed, merge=None, carry_optimizer=True,
+                                       track_loss=True)
+    finally:
+        release(prep, spark)
+    return final, hist[-1].client_losses, dict(prep.client_rows)
+
+
+def local_updates(df: DataFrame, x: str, client: str, model: Autoencoder, epochs: int = 1, batch_size: int = 256,
+                  seed: int = 0, rows_per_shard: int = 16384) -> DataFrame:
+    """Every client starts from the same weights, trains on its own rows and emits only weights.
+
+    Returns a weights table: client_id, tensor, shape, values, n_rows, loss
+    (the client model's error on its own rows after training).
+    """
+    spark = df.sparkSession
+    prep = prepare(df, x, model.widths[0], client, rows_per_shard, name="local")
+    try:
+        final, hist = train_rounds(spark, prep, model, model.weights, rounds=1, local_epochs=epochs,
+                                   batch_size=batch_size, seed=seed, merge=None, track_loss=True)
+    finally:
+        release(prep, spark)
+    return weights_table(spark, model, final, prep.client_rows, hist[-1].client_losses)
+
+
+def weights_table(spark, template: Autoencoder, models: dict, n_rows: dict | None = None,
+                  losses: dict | None = None) -> DataFrame:
+    """Per-client models as one weights table (one row per client and tensor)."""
+    from tidewatch.sources.models import TENSOR_SCHEMA
+
+    rows = [(template.model_id, c, t, [int(s) for s in a.shape], [float(v) for v in a.ravel()],
+             None if n_rows is None else n_rows.get(c), None if losses is None else losses.get(c))
+            for c, w in models.items() for t, a in enumerate(w)]
+    return spark.createDataFrame(rows, TENSOR_SCHEMA)
+
+
+def fit_federated(df: DataFrame, x: str, client: str, template: Autoencoder, rounds: int, local_epochs: int = 1,
+                  batch_size: int = 256, seed: int = 0, weighted: bool = False, start_weights=None,
+                  first_round: int = 1, on_round: Callable | None = None,
+                  rows_per_shard: int = 16384) -> tuple[list, list[RoundRecord]]:
+    """Federated averaging: each round every client trains from the merged weights, then they are averaged.
+
+    ``weighted`` averages by client row counts instead of plainly.  Optimizer
+    state starts afresh each round.  Returns the final merged weights and one
+    record per round (rows, clients and the merged model's loss over all rows).
+    """
+    spark = df.sparkSession
+    prep = prepare(df, x, template.widths[0], client, rows_per_shard, name="federated")
+    try:
+        final, hist = train_rounds(spark, prep, template,
+                                   template.weights if start_weights is None else start_weights,
+                                   rounds=rounds, local_epochs=local_epochs, batch_size=batch_size, seed=seed,
+                                   merge="weighted" if weighted else "mean", track_loss=True,
+                                   first_round=first_round, on_round=on_round)
+    finally:
+        release(prep, spark)
+    return final[None], hist
+
+
+def validation_history(train: DataFrame, validation: DataFrame, x: str, template: Autoencoder, epochs: int,
+                       batch_size: int = 256, seed: int = 0,
+                       rows_per_shard: int = 16384) -> tuple[Autoencoder, list[tuple[int, float, float]]]:
+    """Train on ``train`` and report (epoch, training loss, held-out loss) after every epoch.
+
+    The held-out loss is one aggregate over ``validation`` per epoch, scored
+    with the epoch's weights; ``validation`` should be a materialised table.
+    """
+    from tidewatch.operators.inference import error_column
+
+    val: dict[int, float] = {}
+
+    def on_epoch(epoch, weights, _previous):
+        m = template.with_weights(weights[None])
+        val[epoch] = validation.agg(F.avg(error_column(validation, m, x))).first()[0]
+
+    model, hist = fit_autoencoder(train, x, template, epochs, batch_size, True, seed, rows_per_shard,
+                                  track_loss=True, on_epoch=on_epoch)
+    return model, [(h.round, h.loss, val.get(h.round)) for h in hist]
