@@ -210,3 +210,18 @@ def test_heart_logistic_score_equations_hold(spark, sf001):
     grad = terms.T @ (y - p)
     bound = 1e-3 * len(y) * np.abs(terms).max(axis=0)
     assert np.all(np.abs(grad) <= bound)
+
+
+def test_client_error_udf_uses_each_clients_model(spark):
+    rng = np.random.default_rng(8)
+    m = _model(d=4)
+    models = {c: [a + rng.normal(scale=0.3, size=a.shape) for a in m.weights] for c in (None, 1, 2)}
+    x = rng.random((50, 4))
+    clients = [None if i % 5 == 0 else 1 + i % 2 for i in range(50)]
+    df = spark.createDataFrame([(i, clients[i], [float(v) for v in x[i]]) for i in range(50)],
+                               "id long, c long, x array<double>")
+    udf = tr.client_error_udf(df, models, 4, m.activations)
+    got = {r.id: r.e for r in df.select("id", udf(F.col("c"), F.col("x")).alias("e")).collect()}
+    for i in range(50):
+        want = _nn.row_squared_error(x[i][None], models[clients[i]], m.activations)[0]
+        assert got[i] == pytest.approx(want, abs=1e-12)

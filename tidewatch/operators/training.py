@@ -414,13 +414,20 @@ def client_error_udf(df: DataFrame, models: dict, width: int, activations: list)
     @F.arrow_udf(T.DoubleType())
     def client_error(client: pa.Array, x: pa.Array) -> pa.Array:
         m, ok = list_to_matrix(x, width)
-        cl = client.to_pylist()
-        err = np.full(len(cl), np.nan)
+        ids = client.to_numpy(zero_copy_only=False)
+        missing = client.is_null().to_numpy(zero_copy_only=False)
+        err = np.full(len(ids), np.nan)
         by = bc.value
-        for c in set(cl):
-            idx = np.array([i for i, v in enumerate(cl) if v == c])
-            if c in by:
-                err[idx] = row_squared_error(m[idx], by[c], activations)
+        if missing.any() and None in by:
+            err[missing] = row_squared_error(m[missing], by[None], activations)
+        present = ~missing
+        if present.any():
+            keys, inverse = np.unique(ids[present].astype(np.int64), return_inverse=True)
+            rows = np.nonzero(present)[0]
+            for k, c in enumerate(keys):
+                if int(c) in by:
+                    idx = rows[inverse == k]
+                    err[idx] = row_squared_error(m[idx], by[int(c)], activations)
         return pa.array(err, mask=~(ok & ~np.isnan(err)))
 
     return client_error

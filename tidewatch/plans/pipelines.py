@@ -21,7 +21,7 @@ from tidewatch.operators import scoring as sc
 from tidewatch.operators import training as tr
 from tidewatch.operators.cleaning import cast_double, clean_table, strip_column_names
 from tidewatch.sources.models import Autoencoder, new_autoencoder, read_saved_model, save_model
-from tidewatch.sources.tables import materialise, spread, with_one_row
+from tidewatch.sources.tables import materialise, with_one_row
 
 
 def classify_table(df: DataFrame, features: Sequence[str], label: str, max_iter: int = 100):
@@ -31,7 +31,7 @@ def classify_table(df: DataFrame, features: Sequence[str], label: str, max_iter:
     feature fails the fit, as MLlib's assembler does; clean first to avoid it.
     """
     typed = cast_double(feat.select_features(df, include=list(features) + [label]), list(features) + [label])
-    typed = materialise(spread(typed))
+    typed = materialise(typed)
     model = clf.fit_logistic(typed, features, label, max_iter)
     scored = clf.predict_logistic(typed, model, features)
     return model, scored, clf.accuracy(scored, label, "prediction")
@@ -44,7 +44,7 @@ def classify_flows(df: DataFrame, label: str = "Label", positive: str = "BENIGN"
     """
     named = strip_column_names(df)
     features = [c for c in named.columns if c != label]
-    clean = materialise(spread(clean_table(named, features, label=label, positive=positive)))
+    clean = materialise(clean_table(named, features, label=label, positive=positive))
     model = clf.fit_logistic(clean, features, label, max_iter)
     scored = clf.predict_logistic(clean, model, features)
     return model, scored, clf.accuracy(scored, label, "prediction")
