@@ -28,6 +28,8 @@ CASES = [
     (digits.flatten_digit_images, digits.FLATTEN_DIGIT_IMAGES_SQL, ["digit_images"]),
     (digits.scale_digit_pixels, digits.SCALE_DIGIT_PIXELS_SQL, ["digit_images"]),
     (digits.reshape_digit_vectors, digits.RESHAPE_DIGIT_VECTORS_SQL, ["digit_images"]),
+    (flows.late_arrival_report, flows.LATE_ARRIVAL_REPORT_SQL, ["flow_records"]),
+    (flows.duplicate_flow_report, flows.DUPLICATE_FLOW_REPORT_SQL, ["flow_records"]),
     (ingestion.strip_flow_header_names, ingestion.STRIP_FLOW_HEADER_NAMES_SQL, ["flow_csv_lines"]),
 ]
 

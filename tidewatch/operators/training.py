@@ -295,6 +295,8 @@ def train_rounds(spark, prep: Prepared, template: Autoencoder, start_weights, ro
     """
     n_t = 2 * template.n_layers
     acts = list(template.activations)
+    if prep.n_rows == 0:
+        raise ValueError("no rows to train on")
     if isinstance(start_weights, dict):
         starts = {c: (w, None) for c, w in start_weights.items()}
     else:

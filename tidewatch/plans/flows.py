@@ -189,6 +189,39 @@ def flow_value_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide.select(F.inline(F.array(*entries)))
 
 
+def late_arrival_report(spark: SparkSession, data_dir: str, late_after_minutes: int = 10) -> DataFrame:
+    """Per sensor: flows, flows ingested more than ``late_after_minutes`` after they started, and the worst delay.
+
+    Shows how much a streaming window with that allowed lateness would drop,
+    per sensor (null sensor one group), before any stream runs.
+    """
+    f = flows(spark, data_dir).select("sensor_id", "start_time", "ingested_at")
+    delay = F.unix_micros("ingested_at") - F.unix_micros("start_time")
+    late = delay > F.lit(late_after_minutes * 60 * 1_000_000)
+    return f.groupBy("sensor_id").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(late).alias("n_late"),
+        (F.max(delay) / F.lit(1e6)).alias("max_delay_seconds")) \
+        .withColumn("late_share", F.col("n_late") / F.col("n_rows"))
+
+
+def duplicate_flow_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor: rows, distinct flows, exact repeated rows and re-sent flows (same flow, later arrival).
+
+    Two aggregates: one per (flow_id, ingested_at) to count copies, one per
+    flow_id to count arrivals; both pre-aggregate before their shuffle, so a
+    hot sensor or flow never lands whole in one task.
+    """
+    f = flows(spark, data_dir).select("flow_id", "sensor_id", "ingested_at")
+    per_arrival = f.groupBy("sensor_id", "flow_id", "ingested_at").agg(F.count(F.lit(1)).alias("copies"))
+    per_flow = per_arrival.groupBy("sensor_id", "flow_id").agg(
+        F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("arrivals"),
+        F.sum(F.col("copies") - 1).alias("extra_copies"))
+    return per_flow.groupBy("sensor_id").agg(
+        F.sum("rows").cast("long").alias("n_rows"), F.count(F.lit(1)).alias("n_flows"),
+        F.sum("extra_copies").cast("long").alias("n_exact_repeats"),
+        F.sum(F.col("arrivals") - 1).cast("long").alias("n_resent"))
+
+
 # --- classification ----------------------------------------------------------------
 
 def flow_intrusion_classification(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -438,3 +471,20 @@ LEFT JOIN flow_records f
 WHERE s.enrolled
 GROUP BY s.sensor_id, s.site
 """
+
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT sensor_id, count(*) AS n_rows,
+       count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(start_time) > 600000000) AS n_late,
+       max(epoch_us(ingested_at) - epoch_us(start_time)) / 1e6 AS max_delay_seconds,
+       count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(start_time) > 600000000) / count(*) AS late_share
+FROM flow_records GROUP BY sensor_id
+"""
+
+DUPLICATE_FLOW_REPORT_SQL = """
+WITH a AS (SELECT sensor_id, flow_id, ingested_at, count(*) AS copies FROM flow_records GROUP BY ALL),
+     f AS (SELECT sensor_id, flow_id, sum(copies) AS rows, count(*) AS arrivals, sum(copies - 1) AS extra
+           FROM a GROUP BY ALL)
+SELECT sensor_id, CAST(sum(rows) AS BIGINT) AS n_rows, count(*) AS n_flows, CAST(sum(extra) AS BIGINT) AS n_exact_repeats,
+       CAST(sum(arrivals - 1) AS BIGINT) AS n_resent
+FROM f GROUP BY sensor_id
+"""
