@@ -374,15 +374,16 @@ def attack_detection_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_flow_error_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate 95th-percentile error from a mergeable sketch."""
-    q = sc.approx_quantiles(scored_flows(spark, data_dir, keep=()), "error", [0.95])
+    """95th-percentile error within 1 % rank error; the same answer on every run."""
+    errors = materialise(scored_flows(spark, data_dir, keep=()))
+    q = sc.rank_quantiles(errors, "error", [0.95])
     return q.select("n_rows", F.col("q95").alias("threshold"))
 
 
 def approx_per_sensor_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate median, 95th and 99th percentile error per sensor."""
-    q = sc.approx_quantiles(scored_flows(spark, data_dir, keep=("sensor_id",)), "error", [0.5, 0.95, 0.99],
-                            groups=["sensor_id"])
+    """Median, 95th and 99th percentile error per sensor within 1 % rank error."""
+    errors = materialise(scored_flows(spark, data_dir, keep=("sensor_id",)))
+    q = sc.rank_quantiles(errors, "error", [0.5, 0.95, 0.99], groups=["sensor_id"])
     return q.select("sensor_id", "n_rows", F.col("q50").alias("p50"), F.col("q95").alias("p95"),
                     F.col("q99").alias("p99"))
 
