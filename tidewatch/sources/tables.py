@@ -35,16 +35,20 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
-def materialise(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and continue from the written copy.
+def materialise(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` as a Parquet table under the checkpoint folder and continue from the written copy.
 
     Used before a table is scanned several times (percentile refinement, flag
-    joins) so that expensive columns such as model scores are computed once.
+    joins, iterative fits) so that expensive columns such as model scores are
+    computed once, and a lost executor costs a re-read rather than a
+    recomputation.  (A reliable ``checkpoint()`` would compute the plan twice
+    unless it were also cached.)
     """
-    from tidewatch.workspace import ensure_checkpoint_dir
+    from tidewatch.workspace import new_work_dir
 
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def with_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
