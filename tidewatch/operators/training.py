@@ -109,7 +109,9 @@ def prepare(df: DataFrame, x: str, width: int, client: str | None = None, rows_p
     shards = spark.createDataFrame([(c, s) for c, s in client_shards.items()], f"{CLIENT} long, _n_shards int")
     keyed = base.join(F.broadcast(shards), base[CLIENT].eqNullSafe(shards[CLIENT]), "inner") \
         .select(base[CLIENT], F.pmod(F.xxhash64("x"), F.col("_n_shards")).cast("int").alias(SHARD), "x")
-    n_buckets = max(1, min(sum(client_shards.values()), 4096))
+    # One bucket per shard up to Spark's bucket limit; beyond it a bucket task trains several shards in turn.
+    max_buckets = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets", "100000"))
+    n_buckets = max(1, min(sum(client_shards.values()), max_buckets))
     path = new_work_dir(spark, name)
     table = f"tidewatch_{name}_{path.rsplit('-', 1)[-1]}"
     (keyed.repartition(n_buckets, CLIENT, SHARD).write.bucketBy(n_buckets, CLIENT, SHARD)
