@@ -74,3 +74,28 @@ def test_clean_table_keeps_every_row(spark, ansi):
         ["id", " x", " Label"])
     out = clean_table(df, ["x"], label="Label", keep=["id"]).orderBy("id").collect()
     assert [(r.id, r.x, r.Label) for r in out] == [(1, 1.0, 1), (1, 1.0, 1), (2, 1e10, 0), (3, 0.0, 0)]
+
+
+def test_number_parsing_matches_the_grammar_on_random_text(spark):
+    import math
+    import random
+    import re
+
+    grammar = re.compile(r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|Infinity|-Infinity|NaN")
+    rnd = random.Random(5)
+    alphabet = list("0123456789") * 3 + list("+-.eE xd\t") + ["Infinity", "NaN", "−", "0x", "inf"]
+    texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 7))) for _ in range(3000)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, v string") \
+        .select("i", parse_number("v").alias("p"), clean_number("v").alias("c")).collect()
+    got = {r.i: (r.p, r.c) for r in rows}
+    for i, t in enumerate(texts):
+        s = t.strip(" ")
+        want = float(s.replace("Infinity", "inf")) if grammar.fullmatch(s) else None
+        p, c = got[i]
+        if want is None:
+            assert p is None and c == 0.0, t
+        elif math.isnan(want):
+            assert math.isnan(p) and c == 0.0, t
+        else:
+            assert p == want, t
+            assert c == (want if math.isfinite(want) else math.copysign(1e10, want)), t
