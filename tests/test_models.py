@@ -98,6 +98,15 @@ def test_single_shard_training_equals_sequential_loop(spark):
     assert losses[-1] < start
 
 
+def test_one_pass_and_per_epoch_passes_agree_for_one_shard(spark):
+    df, x = _vectors(spark, n=150)
+    m = _model()
+    fast, _ = tr.fit_autoencoder(df, "x", m, epochs=3, batch_size=32, seed=6)
+    slow, _ = tr.fit_autoencoder(df, "x", m, epochs=3, batch_size=32, seed=6, track_loss=True)
+    for a, b in zip(fast.weights, slow.weights):
+        assert np.allclose(a, b, atol=1e-12)
+
+
 def test_training_does_not_depend_on_input_partitioning(spark):
     df, _ = _vectors(spark, n=240, parts=1)
     m = _model()

@@ -357,8 +357,14 @@ def fit_autoencoder(df: DataFrame, x: str, template: Autoencoder, epochs: int, b
     spark = df.sparkSession
     prep = prepare(df, x, template.widths[0], None, rows_per_shard, name="fit")
     try:
-        final, hist = train_rounds(spark, prep, template, template.weights, epochs, 1, batch_size, shuffle, seed,
-                                   merge="weighted", carry_optimizer=True, track_loss=track_loss, on_round=on_epoch)
+        if prep.single_shard and not track_loss and on_epoch is None:
+            # One shard: averaging after each epoch changes nothing, so all epochs run in one pass.
+            final, hist = train_rounds(spark, prep, template, template.weights, 1, epochs, batch_size, shuffle,
+                                       seed, merge="weighted", track_loss=False)
+        else:
+            final, hist = train_rounds(spark, prep, template, template.weights, epochs, 1, batch_size, shuffle,
+                                       seed, merge="weighted", carry_optimizer=True, track_loss=track_loss,
+                                       on_round=on_epoch)
     finally:
         release(prep, spark)
     return template.with_weights(final[None]), hist
