@@ -20,8 +20,8 @@ from tidewatch.sources.tables import broadcast_if_small
 def average_weights(updates: DataFrame, weighted: bool = False, keys: tuple[str, ...] = ("tensor",)) -> DataFrame:
     """Element-wise mean of each tensor over client updates.
 
-    ``weighted=False`` gives every client the same weight (federated averaging
-    as first written); ``weighted=True`` weights each client by its ``n_rows``
+    ``weighted=False`` gives every client the same weight (plain federated
+    averaging); ``weighted=True`` weights each client by its ``n_rows``
     (McMahan et al., 2017).  Returns ``keys``, shape, n_clients, n_rows and values.
     """
     w = F.col("n_rows").cast("double") if weighted else F.lit(1.0)
@@ -84,8 +84,8 @@ def merge_model_version(specs: DataFrame, tensors: DataFrame, new_spec: DataFram
     The replaced model's old rows are removed as a unit (anti-join on model_id)
     before the new rows are added, so old and new tensors never mix.
     """
-    ids = new_spec.select("model_id").distinct()
-    keep_specs = specs.join(F.broadcast(ids), "model_id", "left_anti")
-    keep_tensors = tensors.join(F.broadcast(ids), "model_id", "left_anti")
+    ids = broadcast_if_small(new_spec.select("model_id").distinct(), 100_000)
+    keep_specs = specs.join(ids, "model_id", "left_anti")
+    keep_tensors = tensors.join(ids, "model_id", "left_anti")
     return (keep_specs.unionByName(new_spec.select(*specs.columns)),
             keep_tensors.unionByName(new_tensors.select(*tensors.columns)))

@@ -52,5 +52,11 @@ def materialise(df: DataFrame, name: str = "table") -> DataFrame:
 
 
 def with_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row table (a global aggregate) to every row of ``df``."""
-    return df.join(F.broadcast(one_row), how="inner", on=None)
+    """Attach the columns of a one-row table (a global aggregate) to every row of ``df``.
+
+    An equi-join on a constant key with the one-row side broadcast: each task
+    of ``df`` reads the row locally and nothing else moves.
+    """
+    key = "_tw_one"
+    right = F.broadcast(one_row.withColumn(key, F.lit(0)))
+    return df.withColumn(key, F.lit(0)).join(right, key, "inner").drop(key)
