@@ -7,6 +7,8 @@ import pytest
 from tests.oracle_compare import duck, rows_equal
 from tidewatch.plans import digits, flows, heart, ingestion, models
 
+_MODEL_TABLES = ["flow_records", "model_specs", "model_tensors"]
+
 CASES = [
     (flows.trim_flow_values, flows.TRIM_FLOW_VALUES_SQL, ["flow_records"]),
     (flows.fill_missing_flow_labels, flows.FILL_MISSING_FLOW_LABELS_SQL, ["flow_records"]),
@@ -28,6 +30,19 @@ CASES = [
     (digits.flatten_digit_images, digits.FLATTEN_DIGIT_IMAGES_SQL, ["digit_images"]),
     (digits.scale_digit_pixels, digits.SCALE_DIGIT_PIXELS_SQL, ["digit_images"]),
     (digits.reshape_digit_vectors, digits.RESHAPE_DIGIT_VECTORS_SQL, ["digit_images"]),
+    (flows.encode_flows, flows.ENCODE_FLOWS_SQL, _MODEL_TABLES),
+    (flows.decode_flow_codes, flows.DECODE_FLOW_CODES_SQL, _MODEL_TABLES),
+    (flows.reconstruct_flows, flows.RECONSTRUCT_FLOWS_SQL, _MODEL_TABLES),
+    (flows.flow_reconstruction_errors, flows.FLOW_RECONSTRUCTION_ERRORS_SQL, _MODEL_TABLES),
+    (flows.mean_flow_reconstruction_error, flows.MEAN_FLOW_RECONSTRUCTION_ERROR_SQL, _MODEL_TABLES),
+    (flows.flow_error_percentile_threshold, flows.FLOW_ERROR_PERCENTILE_THRESHOLD_SQL, _MODEL_TABLES),
+    (flows.flag_flows_by_percentile, flows.FLAG_FLOWS_BY_PERCENTILE_SQL, _MODEL_TABLES),
+    (flows.flow_detection_accuracy, flows.FLOW_DETECTION_ACCURACY_SQL, _MODEL_TABLES),
+    (flows.flag_confusion_counts, flows.FLAG_CONFUSION_COUNTS_SQL, _MODEL_TABLES),
+    (flows.anomaly_rate_by_sensor, flows.ANOMALY_RATE_BY_SENSOR_SQL, _MODEL_TABLES + ["sensors"]),
+    (flows.flagged_flows_by_hour, flows.FLAGGED_FLOWS_BY_HOUR_SQL, _MODEL_TABLES),
+    (flows.per_sensor_error_thresholds, flows.PER_SENSOR_ERROR_THRESHOLDS_SQL, _MODEL_TABLES),
+    (flows.top_anomalous_flows, flows.TOP_ANOMALOUS_FLOWS_SQL, _MODEL_TABLES),
     (flows.late_arrival_report, flows.LATE_ARRIVAL_REPORT_SQL, ["flow_records"]),
     (flows.duplicate_flow_report, flows.DUPLICATE_FLOW_REPORT_SQL, ["flow_records"]),
     (ingestion.strip_flow_header_names, ingestion.STRIP_FLOW_HEADER_NAMES_SQL, ["flow_csv_lines"]),

@@ -489,3 +489,80 @@ SELECT sensor_id, CAST(sum(rows) AS BIGINT) AS n_rows, count(*) AS n_flows, CAST
        CAST(sum(arrivals - 1) AS BIGINT) AS n_resent
 FROM f GROUP BY sensor_id
 """
+
+
+# Saved small flow model in DuckDB SQL: scale by the saved bounds, then every weighted layer as
+# list lambdas (kernel [in, out] row-major), giving scaled, code, rec and error per flow.
+def _sql_dense(h: str, k: str, b: str, n_in: int, n_out: int, act: str) -> str:
+    z = f"list_transform(range({n_out}), lambda j: list_sum(list_transform(range({n_in}), " \
+        f"lambda i: {h}[i + 1] * {k}[i * {n_out} + j + 1])) + {b}[j + 1])"
+    if act == "relu":
+        return f"list_transform({z}, lambda v: greatest(v, 0.0))"
+    if act == "sigmoid":
+        return f"list_transform({z}, lambda v: CASE WHEN v >= 0 THEN 1.0 / (1.0 + exp(-v)) ELSE exp(v) / (1.0 + exp(v)) END)"
+    return z
+
+
+_SQL_TINY_ERRORS = f"""
+WITH w AS (
+  SELECT {", ".join(f"first(values) FILTER (WHERE tensor = {t}) AS {'k' if t % 2 == 0 else 'b'}{t // 2}" for t in range(8))}
+  FROM model_tensors WHERE model_id = 'flows-tiny-v1' AND client_id IS NULL
+), spec AS (
+  SELECT scaler_min AS lo, scaler_max AS hi FROM model_specs WHERE model_id = 'flows-tiny-v1'
+), x AS (
+  SELECT flow_id, sensor_id, start_time, ingested_at, label AS raw_label, {_SQL_BENIGN} AS label,
+         [{", ".join(_sql_clean(c) for c in FLOW_FEATURES)}] AS raw
+  FROM flow_records
+), s AS (
+  SELECT x.*, list_transform(range(20), lambda i: CASE WHEN spec.hi[i + 1] = spec.lo[i + 1] THEN 0.5
+         ELSE (raw[i + 1] - spec.lo[i + 1]) / (spec.hi[i + 1] - spec.lo[i + 1]) END) AS scaled
+  FROM x, spec
+), l1 AS (SELECT s.*, w.*, {_sql_dense("scaled", "k0", "b0", 20, 8, "relu")} AS h1 FROM s, w
+), l2 AS (SELECT l1.*, {_sql_dense("h1", "k1", "b1", 8, 4, "relu")} AS code FROM l1
+), l3 AS (SELECT l2.*, {_sql_dense("code", "k2", "b2", 4, 8, "relu")} AS h3 FROM l2
+), l4 AS (SELECT l3.*, {_sql_dense("h3", "k3", "b3", 8, 20, "sigmoid")} AS rec FROM l3
+), err AS (
+  SELECT l4.*, list_sum(list_transform(range(20), lambda i: (scaled[i + 1] - rec[i + 1]) ** 2)) / 20.0 AS error
+  FROM l4
+), th AS (SELECT quantile_cont(error, 0.95) AS threshold FROM err
+), flagged AS (SELECT err.*, CASE WHEN error > th.threshold THEN 1 ELSE 0 END AS flag FROM err, th)
+"""
+
+ENCODE_FLOWS_SQL = _SQL_TINY_ERRORS + "SELECT flow_id, code FROM err"
+DECODE_FLOW_CODES_SQL = _SQL_TINY_ERRORS + "SELECT flow_id, rec AS decoded FROM err"
+RECONSTRUCT_FLOWS_SQL = _SQL_TINY_ERRORS + "SELECT flow_id, scaled, rec AS reconstruction FROM err"
+FLOW_RECONSTRUCTION_ERRORS_SQL = _SQL_TINY_ERRORS + "SELECT flow_id, sensor_id, start_time, error FROM err"
+MEAN_FLOW_RECONSTRUCTION_ERROR_SQL = _SQL_TINY_ERRORS + "SELECT count(*) AS n_rows, avg(error) AS mse FROM err"
+FLOW_ERROR_PERCENTILE_THRESHOLD_SQL = _SQL_TINY_ERRORS + \
+    "SELECT count(*) AS n_rows, quantile_cont(error, 0.95) AS threshold FROM err"
+FLAG_FLOWS_BY_PERCENTILE_SQL = _SQL_TINY_ERRORS + "SELECT flow_id, error, flag FROM flagged"
+FLOW_DETECTION_ACCURACY_SQL = _SQL_TINY_ERRORS + """
+SELECT count(*) AS n_rows, avg(CASE WHEN flag = label THEN 1.0 ELSE 0.0 END) AS literal_accuracy,
+       avg(CASE WHEN flag = 1 - label THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM flagged"""
+FLAG_CONFUSION_COUNTS_SQL = _SQL_TINY_ERRORS + """
+SELECT count(*) FILTER (WHERE flag = 1 AND label = 0) AS tp, count(*) FILTER (WHERE flag = 1 AND label = 1) AS fp,
+       count(*) FILTER (WHERE flag = 0 AND label = 0) AS fn, count(*) FILTER (WHERE flag = 0 AND label = 1) AS tn,
+       CAST(count(*) FILTER (WHERE flag = 1 AND label = 0) AS DOUBLE) / nullif(count(*) FILTER (WHERE flag = 1), 0)
+         AS precision,
+       CAST(count(*) FILTER (WHERE flag = 1 AND label = 0) AS DOUBLE) / nullif(count(*) FILTER (WHERE label = 0), 0)
+         AS recall
+FROM flagged"""
+ANOMALY_RATE_BY_SENSOR_SQL = _SQL_TINY_ERRORS + """
+SELECT f.sensor_id, any_value(s.site) AS site, count(*) AS n_rows, sum(f.flag) AS n_flagged,
+       sum(f.flag) / count(*) AS flag_rate
+FROM flagged f LEFT JOIN sensors s ON s.sensor_id = f.sensor_id
+GROUP BY f.sensor_id"""
+FLAGGED_FLOWS_BY_HOUR_SQL = _SQL_TINY_ERRORS + """
+SELECT to_timestamp(floor(epoch(start_time) / 3600) * 3600) AS hour, count(*) AS n_rows, sum(flag) AS n_flagged,
+       sum(flag) / count(*) AS flag_rate
+FROM flagged GROUP BY 1"""
+PER_SENSOR_ERROR_THRESHOLDS_SQL = _SQL_TINY_ERRORS + """
+, t AS (SELECT sensor_id, count(*) AS n_rows, quantile_cont(error, 0.95) AS threshold FROM err GROUP BY sensor_id)
+SELECT t.sensor_id, t.n_rows, t.threshold, count(*) FILTER (WHERE e.error > t.threshold) AS n_above
+FROM t JOIN err e ON e.sensor_id IS NOT DISTINCT FROM t.sensor_id
+GROUP BY t.sensor_id, t.n_rows, t.threshold"""
+TOP_ANOMALOUS_FLOWS_SQL = _SQL_TINY_ERRORS + """
+SELECT CAST(row_number() OVER (ORDER BY error DESC, flow_id, ingested_at) AS INTEGER) AS rank,
+       flow_id, sensor_id, start_time, raw_label AS label, error
+FROM err ORDER BY error DESC, flow_id, ingested_at LIMIT 100"""
