@@ -43,6 +43,14 @@ CASES = [
     (flows.flagged_flows_by_hour, flows.FLAGGED_FLOWS_BY_HOUR_SQL, _MODEL_TABLES),
     (flows.per_sensor_error_thresholds, flows.PER_SENSOR_ERROR_THRESHOLDS_SQL, _MODEL_TABLES),
     (flows.top_anomalous_flows, flows.TOP_ANOMALOUS_FLOWS_SQL, _MODEL_TABLES),
+    (flows.scale_flows_with_saved_scaler, flows.SCALE_FLOWS_WITH_SAVED_SCALER_SQL, _MODEL_TABLES),
+    (flows.scale_flow_features, flows.SCALE_FLOW_FEATURES_SQL, ["flow_records"]),
+    (flows.attack_detection_by_label, flows.ATTACK_DETECTION_BY_LABEL_SQL, _MODEL_TABLES),
+    (models.save_model_tables, models.SAVE_MODEL_TABLES_SQL, ["model_tensors"]),
+    (models.client_update_summary, models.CLIENT_UPDATE_SUMMARY_SQL, ["model_tensors"]),
+    (models.register_model_version, models.REGISTER_MODEL_VERSION_SQL, ["model_tensors"]),
+    (digits.encode_digit_images, digits.ENCODE_DIGIT_IMAGES_SQL, ["digit_images", "model_tensors"]),
+    (digits.digit_error_by_digit, digits.DIGIT_ERROR_BY_DIGIT_SQL, ["digit_images", "model_tensors"]),
     (flows.late_arrival_report, flows.LATE_ARRIVAL_REPORT_SQL, ["flow_records"]),
     (flows.duplicate_flow_report, flows.DUPLICATE_FLOW_REPORT_SQL, ["flow_records"]),
     (ingestion.strip_flow_header_names, ingestion.STRIP_FLOW_HEADER_NAMES_SQL, ["flow_csv_lines"]),

@@ -109,3 +109,37 @@ SELECT image_id,
             THEN list_transform(range(0, 28), lambda r: flatten(pixels)[r * 28 + 1 : r * 28 + 28]) END AS image
 FROM digit_images
 """
+
+
+# Saved image model in DuckDB SQL: flatten, divide by 255, then each weighted layer as list lambdas.
+def _sql_dense(h: str, k: str, b: str, n_in: int, n_out: int, act: str) -> str:
+    z = f"list_transform(range({n_out}), lambda j: list_sum(list_transform(range({n_in}), " \
+        f"lambda i: {h}[i + 1] * {k}[i * {n_out} + j + 1])) + {b}[j + 1])"
+    if act == "relu":
+        return f"list_transform({z}, lambda v: greatest(v, 0.0))"
+    return f"list_transform({z}, lambda v: CASE WHEN v >= 0 THEN 1.0 / (1.0 + exp(-v)) ELSE exp(v) / (1.0 + exp(v)) END)"
+
+
+_SQL_IMAGE_ERRORS = f"""
+WITH w AS (
+  SELECT {", ".join(f"first(values) FILTER (WHERE tensor = {t}) AS {'k' if t % 2 == 0 else 'b'}{t // 2}" for t in range(8))}
+  FROM model_tensors WHERE model_id = 'digits-image-v1' AND client_id IS NULL
+), x AS (
+  SELECT image_id, split, digit, list_transform(flatten(pixels), lambda p: p / 255.0) AS scaled FROM digit_images
+  WHERE pixels IS NOT NULL AND len(pixels) = 28
+    AND list_bool_and(list_transform(pixels, lambda r: r IS NOT NULL AND len(r) = 28
+                                      AND NOT list_bool_or(list_transform(r, lambda v: v IS NULL))))
+), l1 AS (SELECT x.*, w.*, {_sql_dense("scaled", "k0", "b0", 784, 128, "relu")} AS h1 FROM x, w
+), l2 AS (SELECT l1.*, {_sql_dense("h1", "k1", "b1", 128, 32, "relu")} AS code FROM l1
+), l3 AS (SELECT l2.*, {_sql_dense("code", "k2", "b2", 32, 128, "relu")} AS h3 FROM l2
+), l4 AS (SELECT l3.*, {_sql_dense("h3", "k3", "b3", 128, 784, "sigmoid")} AS rec FROM l3
+), err AS (
+  SELECT l4.*, list_sum(list_transform(range(784), lambda i: (scaled[i + 1] - rec[i + 1]) ** 2)) / 784.0 AS error
+  FROM l4
+)
+"""
+
+ENCODE_DIGIT_IMAGES_SQL = _SQL_IMAGE_ERRORS + "SELECT image_id, split, code FROM err"
+DIGIT_ERROR_BY_DIGIT_SQL = _SQL_IMAGE_ERRORS + """
+SELECT digit, count(*) AS n_images, avg(error) AS mean_error, max(error) AS max_error
+FROM err WHERE split = 'test' GROUP BY digit"""

@@ -566,3 +566,15 @@ TOP_ANOMALOUS_FLOWS_SQL = _SQL_TINY_ERRORS + """
 SELECT CAST(row_number() OVER (ORDER BY error DESC, flow_id, ingested_at) AS INTEGER) AS rank,
        flow_id, sensor_id, start_time, raw_label AS label, error
 FROM err ORDER BY error DESC, flow_id, ingested_at LIMIT 100"""
+SCALE_FLOWS_WITH_SAVED_SCALER_SQL = _SQL_TINY_ERRORS + "SELECT flow_id, scaled FROM s"
+SCALE_FLOW_FEATURES_SQL = f"""
+WITH x AS (SELECT flow_id, [{", ".join(_sql_clean(c) for c in FLOW_FEATURES)}] AS raw FROM flow_records),
+r2 AS (SELECT {", ".join(f"min(raw[{i + 1}]) AS lo{i}, max(raw[{i + 1}]) AS hi{i}" for i in range(20))} FROM x)
+SELECT flow_id, [{", ".join(f"CASE WHEN hi{i} = lo{i} THEN 0.5 ELSE (raw[{i + 1}] - lo{i}) / (hi{i} - lo{i}) END"
+                            for i in range(20))}] AS scaled
+FROM x, r2
+"""
+ATTACK_DETECTION_BY_LABEL_SQL = _SQL_TINY_ERRORS + """
+SELECT trim(raw_label) AS label_text, count(*) AS n_rows, sum(flag) AS n_flagged, avg(error) AS mean_error,
+       sum(flag) / count(*) AS flag_rate
+FROM flagged GROUP BY trim(raw_label)"""

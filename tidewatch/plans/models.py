@@ -133,3 +133,30 @@ SELECT t.model_id, t.client_id, CAST(count(*) AS INTEGER) AS n_tensors, sum(len(
 FROM model_tensors t LEFT JOIN model_specs s USING (model_id)
 GROUP BY t.model_id, t.client_id
 """
+
+SAVE_MODEL_TABLES_SQL = """
+SELECT model_id, tensor, shape, values FROM model_tensors WHERE model_id = 'flows-tiny-v1' AND client_id IS NULL
+"""
+
+CLIENT_UPDATE_SUMMARY_SQL = """
+WITH t AS (
+  SELECT client_id, tensor, n_rows, loss, values FROM model_tensors
+  WHERE model_id = 'flows-tiny-round1' AND client_id IS NOT NULL
+), e AS (
+  SELECT client_id, tensor, unnest(values) AS v, generate_subscripts(values, 1) AS p FROM t
+), m AS (SELECT tensor, p, avg(v) AS mean_v FROM e GROUP BY tensor, p)
+SELECT t2.client_id, t2.n_rows, t2.loss, t2.n_parameters, d.distance
+FROM (SELECT client_id, max(n_rows) AS n_rows, max(loss) AS loss, sum(len(values)) AS n_parameters
+      FROM t GROUP BY client_id) t2
+JOIN (SELECT e.client_id, sqrt(sum((e.v - m.mean_v) ** 2)) AS distance
+      FROM e JOIN m USING (tensor, p) GROUP BY e.client_id) d USING (client_id)
+"""
+
+REGISTER_MODEL_VERSION_SQL = """
+SELECT model_id, client_id, CAST(count(*) AS INTEGER) AS n_tensors, sum(len(values)) AS n_parameters
+FROM model_tensors WHERE model_id <> 'flows-tiny-v1' GROUP BY model_id, client_id
+UNION ALL
+SELECT 'flows-tiny-v1', NULL, CAST(count(*) AS INTEGER), sum(len(values))
+FROM (SELECT tensor, any_value(values) AS values FROM model_tensors
+      WHERE model_id = 'flows-tiny-round1' AND client_id IS NOT NULL GROUP BY tensor)
+"""
