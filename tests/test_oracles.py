@@ -8,6 +8,7 @@ from tests.oracle_compare import duck, rows_equal
 from tidewatch.plans import digits, flows, heart, ingestion, models
 
 _MODEL_TABLES = ["flow_records", "model_specs", "model_tensors"]
+_HEART_TABLES = ["heart_records", "model_specs", "model_tensors"]
 
 CASES = [
     (flows.trim_flow_values, flows.TRIM_FLOW_VALUES_SQL, ["flow_records"]),
@@ -51,6 +52,9 @@ CASES = [
     (models.register_model_version, models.REGISTER_MODEL_VERSION_SQL, ["model_tensors"]),
     (digits.encode_digit_images, digits.ENCODE_DIGIT_IMAGES_SQL, ["digit_images", "model_tensors"]),
     (digits.digit_error_by_digit, digits.DIGIT_ERROR_BY_DIGIT_SQL, ["digit_images", "model_tensors"]),
+    (heart.flag_heart_records_by_threshold, heart.FLAG_HEART_RECORDS_BY_THRESHOLD_SQL, _HEART_TABLES),
+    (heart.heart_saved_model_evaluation, heart.HEART_SAVED_MODEL_EVALUATION_SQL, _HEART_TABLES),
+    (heart.heart_flag_rate_by_site, heart.HEART_FLAG_RATE_BY_SITE_SQL, _HEART_TABLES),
     (flows.late_arrival_report, flows.LATE_ARRIVAL_REPORT_SQL, ["flow_records"]),
     (flows.duplicate_flow_report, flows.DUPLICATE_FLOW_REPORT_SQL, ["flow_records"]),
     (ingestion.strip_flow_header_names, ingestion.STRIP_FLOW_HEADER_NAMES_SQL, ["flow_csv_lines"]),
