@@ -69,7 +69,7 @@ def test_matches_duckdb(spark, sf001, job, sql, tables):
 
 
 def test_one_feature_logistic_closed_form(spark, sf001):
-    got = [(r.exang, r.n_rows, round(r.probability, 4), r.prediction)
+    got = [(r.exang, r.n_rows, r.probability, r.prediction)
            for r in heart.heart_one_feature_logistic(spark, sf001).collect()]
     ok, why = rows_equal(got, duck(sf001, heart.HEART_ONE_FEATURE_LOGISTIC_SQL, ["heart_records"]))
     assert ok, why

@@ -23,10 +23,11 @@ def _with_vector(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return df.withColumn(_VEC, array_to_vector(F.array(*[F.col(f"`{c}`").cast("double") for c in features])))
 
 
-def fit_logistic(df: DataFrame, features: Sequence[str], label: str, max_iter: int = 100) -> LogisticRegressionModel:
+def fit_logistic(df: DataFrame, features: Sequence[str], label: str, max_iter: int = 100,
+                 tol: float = 1e-6) -> LogisticRegressionModel:
     """Fit a binomial logistic regression of ``label`` on ``features``."""
     lr = LogisticRegression(maxIter=max_iter, regParam=0.0, elasticNetParam=0.0, fitIntercept=True,
-                            standardization=True, tol=1e-6, family="binomial",
+                            standardization=True, tol=tol, family="binomial",
                             featuresCol=_VEC, labelCol=label)
     data = _with_vector(df, features).withColumn(label, F.col(label).cast("double"))
     return lr.fit(data)
