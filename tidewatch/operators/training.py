@@ -115,7 +115,7 @@ def prepare(df: DataFrame, x: str, width: int, client: str | None = None, rows_p
     path = new_work_dir(spark, name)
     table = f"tidewatch_{name}_{path.rsplit('-', 1)[-1]}"
     (keyed.repartition(n_buckets, CLIENT, SHARD).write.bucketBy(n_buckets, CLIENT, SHARD)
-     .sortBy(CLIENT, SHARD).option("path", path).mode("overwrite").saveAsTable(table))
+     .sortBy(CLIENT, SHARD).option("path", path).saveAsTable(table))
     return Prepared(table, path, width, client_rows, client_shards)
 
 

@@ -73,9 +73,9 @@ def replace_infinite_flow_features(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def clean_flow_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean the export (no row dropped) and write it as a Parquet table; returns the written table."""
+    """Clean the export (no row dropped) and write it as a new Parquet table; returns the written table."""
     out_dir = out_dir or new_work_dir(spark, "clean_flow_records")
-    clean_flows(flows(spark, data_dir)).write.mode("overwrite").parquet(out_dir)
+    clean_flows(flows(spark, data_dir)).write.parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 

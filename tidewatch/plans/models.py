@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.operators import weights as wt
+from tidewatch.sources.models import read_tables, save_tables
 from tidewatch.sources.tables import read_table
 from tidewatch.workspace import new_work_dir
 
@@ -21,20 +22,14 @@ def _tensors(spark, data_dir):
     return read_table(spark, data_dir, "model_tensors")
 
 
-def save_model_frames(spec: DataFrame, tensors: DataFrame, path: str) -> None:
-    """Write a model's spec and tensor tables under ``path``, replacing an earlier save."""
-    spec.coalesce(1).write.mode("overwrite").parquet(f"{path}/spec")
-    tensors.write.mode("overwrite").parquet(f"{path}/tensors")
-
-
 def save_model_tables(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Save the flow model twice to one folder and read it back: the second save replaces the first."""
+    """Save the flow model twice to one folder and read it back: readers see only the newest save."""
     path = path or new_work_dir(spark, "saved_model")
     spec = _specs(spark, data_dir).filter(F.col("model_id") == FLOW_MODEL)
     tensors = _tensors(spark, data_dir).filter((F.col("model_id") == FLOW_MODEL) & F.col("client_id").isNull())
-    save_model_frames(spec, tensors, path)
-    save_model_frames(spec, tensors, path)
-    back = spark.read.parquet(f"{path}/tensors")
+    save_tables(spec, tensors, path)
+    save_tables(spec, tensors, path)
+    _, back = read_tables(spark, path)
     return back.select("model_id", "tensor", "shape", "values")
 
 
@@ -67,7 +62,7 @@ def client_update_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def register_model_version(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Merge the averaged round into the registry as the new flow model, written as one unit."""
+    """Merge the averaged round into the registry as the new flow model, written as a new registry folder."""
     specs, tensors = _specs(spark, data_dir), _tensors(spark, data_dir)
     merged = wt.average_weights(_round_updates(spark, data_dir))
     new_tensors = merged.select(
@@ -78,8 +73,8 @@ def register_model_version(spark: SparkSession, data_dir: str, path: str | None
     new_spec = specs.filter(F.col("model_id") == ROUND_MODEL).withColumn("model_id", F.lit(FLOW_MODEL))
     out_specs, out_tensors = wt.merge_model_version(specs, tensors, new_spec, new_tensors)
     path = path or new_work_dir(spark, "registry")
-    out_specs.write.mode("overwrite").parquet(f"{path}/model_specs")
-    out_tensors.write.mode("overwrite").parquet(f"{path}/model_tensors")
+    out_specs.write.parquet(f"{path}/model_specs")
+    out_tensors.write.parquet(f"{path}/model_tensors")
     reg = spark.read.parquet(f"{path}/model_tensors")
     return reg.groupBy("model_id", "client_id").agg(F.count(F.lit(1)).cast("int").alias("n_tensors"),
                                                     F.sum(F.size("values")).cast("long").alias("n_parameters"))

@@ -151,16 +151,44 @@ def tensor_frame(spark: SparkSession, model: Autoencoder, client_id: int | None
     return spark.createDataFrame(rows, TENSOR_SCHEMA)
 
 
-def save_model(spark: SparkSession, model: Autoencoder, path: str) -> None:
-    """Write the spec and tensors under ``path``, replacing an earlier save there."""
-    spec_frame(spark, model).coalesce(1).write.mode("overwrite").parquet(f"{path}/spec")
-    tensor_frame(spark, model).coalesce(1).write.mode("overwrite").parquet(f"{path}/tensors")
+def new_version() -> str:
+    """A save version: UTC time to the microsecond plus a random suffix; sorts by time."""
+    import uuid
 
+    return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
 
-def read_saved_model(spark: SparkSession, path: str, model_id: str | None = None) -> Autoencoder:
-    """Read a model written by :func:`save_model`."""
+
+def save_tables(spec: DataFrame, tensors: DataFrame, path: str) -> str:
+    """Write a model's spec and tensor tables under ``path`` as a new version; returns the version.
+
+    Nothing is deleted: each save goes to ``tensors/version=V`` and then
+    ``spec/version=V``.  The spec is written last, so a version whose spec
+    exists is complete, and readers take the newest such version; a later
+    save therefore replaces an earlier one for every reader.
+    """
+    v = new_version()
+    tensors.write.parquet(f"{path}/tensors/version={v}")
+    spec.coalesce(1).write.parquet(f"{path}/spec/version={v}")
+    return v
+
+
+def read_tables(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The newest complete version of the spec and tensor tables saved under ``path``."""
     specs = spark.read.parquet(f"{path}/spec")
+    latest = specs.agg(F.max("version")).first()[0]
     tensors = spark.read.parquet(f"{path}/tensors")
+    return (specs.filter(F.col("version") == latest).drop("version"),
+            tensors.filter(F.col("version") == latest).drop("version"))
+
+
+def save_model(spark: SparkSession, model: Autoencoder, path: str) -> str:
+    """Save the spec and tensors under ``path`` as a new version (see :func:`save_tables`)."""
+    return save_tables(spec_frame(spark, model), tensor_frame(spark, model).coalesce(1), path)
+
+
+def read_saved_model(spark: SparkSession, path: str, model_id: str | None = None) -> Autoencoder:
+    """Read the newest model saved by :func:`save_model` under ``path``."""
+    specs, tensors = read_tables(spark, path)
     if model_id is None:
         model_id = specs.select("model_id").first()["model_id"]
     return load_model(specs, tensors, model_id)
