@@ -91,8 +91,9 @@ def test_fingerprints_up_to_three_bits_apart_meet_at_a_key(spark):
         b = a ^ sum(1 << x for x in bits)
         pair = spark.createDataFrame([tuple(int(np.uint64(x).astype(np.int64)) for x in (a, b))], "a long, b long")
         keys = pair.select(variants(pair.a).alias("a"), variants(pair.b).alias("b")).first()
-        three_in_one_mask = len({x // 16 for x in bits}) == 1 and len(bits) == 3
-        assert set(keys.a) & set(keys.b), (bits, three_in_one_mask)
+        assert set(keys.a) & set(keys.b), bits
+        assert len(set(keys.a)) == len(keys.a) == 196
+        assert all((np.uint64(k % 2**64) ^ np.uint64(a)).item().bit_count() <= 17 for k in keys.a)
 
 
 def test_links_at_a_key_connect_what_chains_of_steps_connect():

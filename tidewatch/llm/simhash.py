@@ -62,15 +62,15 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle: int) -> D
 def variants(fp: Column) -> Column:
     """Under each mask, the fingerprint and all its one-bit variants."""
     quarter = 64 // MASKS
-    keys = []
-    for mask in range(MASKS):
+
+    def under(mask: int) -> Column:
         seen = [b for b in range(64) if b // quarter != mask]
         kept = np.array([sum(1 << b for b in seen)], dtype=np.uint64).view(np.int64)[0]
         flips = [0, *(int(x) for x in (np.uint64(1) << np.array(seen, dtype=np.uint64)).view(np.int64))]
-        flip = F.array(*[F.lit(x) for x in flips])
         masked = fp.bitwiseAND(F.lit(int(kept)))
-        keys.append(F.transform(flip, lambda x, masked=masked: masked.bitwiseXOR(x)))
-    return F.concat(*keys)
+        return F.transform(F.array(*[F.lit(x) for x in flips]), lambda flip: masked.bitwiseXOR(flip))
+
+    return F.concat(*[under(mask) for mask in range(MASKS)])
 
 
 def links_at_key(fps: np.ndarray, distance: int) -> list[tuple[int, int]]:
