@@ -35,7 +35,7 @@ from tidewatch.sources.tables import materialise
 
 END = 1  # hash of the end token, which is also the state before a text's first word
 # Candidates for the failure weight's power: the share of a word's successors that were new falls with its count.
-POWERS = (0.01, 0.03, 0.06, 0.1, 0.15, 0.22, 0.33, 0.5)
+POWERS = (0.04, 0.1, 0.2, 0.4)
 
 
 def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.llm.columns import whole_text
 
-SENTENCE_END = re.compile(r"[.!?]+\s+|\s*\n\s*")
+SENTENCE_END = re.compile(r"[.!?]+\s+|\n\s*")
 
 
 def sentences(text: str) -> list[str]:
@@ -50,8 +50,8 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
                           min_words: int = 15) -> DataFrame:
     """Cut every sentence inside a run of ``run`` sentences that an earlier place already holds.
 
-    Returns one row per row of ``docs``: its id, the ``text`` that is left,
-    ``n_sentences`` and ``n_removed``.  A whole copy of an earlier text is left
+    Returns one row per row of ``docs``: its id, the ``text`` that is left
+    and ``n_removed``, the sentences cut.  A whole copy of an earlier text is left
     empty.  Rows with the same id and text are one document.  Null counts as the
     empty text.
     """
@@ -60,13 +60,12 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
     def hashes(text: pa.Array) -> pa.Array:
         return pa.array([span_hashes(t.as_py(), run, min_words) for t in text], pa.list_(pa.int64()))
 
-    @F.arrow_udf("text string, n_sentences long, n_removed long")
+    @F.arrow_udf("text string, n_removed long")
     def cut(text: pa.Array, starts: pa.Array) -> pa.Array:
-        rows = []
-        for t, s in zip(text, starts):
-            kept, removed = cut_sentences(t.as_py(), s.as_py() or [], run) if s.is_valid else (t.as_py(), 0)
-            rows.append({"text": kept, "n_sentences": len(sentences(t.as_py())), "n_removed": removed})
-        return pa.array(rows, pa.struct([("text", pa.string()), ("n_sentences", pa.int64()), ("n_removed", pa.int64())]))
+        rows = [cut_sentences(t.as_py(), s.as_py(), run) if s.is_valid else (t.as_py(), 0)
+                for t, s in zip(text, starts)]
+        return pa.StructArray.from_arrays([pa.array([t for t, _ in rows], pa.string()),
+                                           pa.array([n for _, n in rows], pa.int64())], ["text", "n_removed"])
 
     rows = docs.select(F.col(id_col).alias("id"), whole_text(F.col(text_col)).alias("text"))
     rows = rows.select("id", F.xxhash64("id", "text").alias("key"), F.hash("text", "id").alias("key2"), "text")
@@ -77,4 +76,4 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
     repeats = (spans.join(first.select("hash", "first"), "hash").filter(place != F.col("first"))
                .groupBy("key", "key2").agg(F.collect_set("at").alias("starts")))
     return (rows.join(repeats, ["key", "key2"], "left").select("id", cut("text", "starts").alias("cut"))
-            .select(F.col("id").alias(id_col), "cut.text", "cut.n_sentences", "cut.n_removed"))
+            .select(F.col("id").alias(id_col), "cut.text", "cut.n_removed"))
