@@ -170,15 +170,16 @@ class Automaton:
         self.weights = self._arc_weights(seen, context, (word + 0.5) / norm)
         # How well each power predicts training text, every token being left out of its own counts.
         own = block.counts[n:][known]
-        self.fit = own @ self._arc_weights(seen - 1, context - 1, (word - 0.5) / norm)
+        self.fit = own.astype(np.float64) @ self._arc_weights(seen - 1, context - 1, (word - 0.5) / norm)
 
     @staticmethod
     def _new_share(count: np.ndarray) -> np.ndarray:
-        return (1.0 + count)[:, None] ** -np.array(POWERS)
+        return (1.0 + count).astype(np.float32)[:, None] ** -np.array(POWERS, dtype=np.float32)
 
     def _arc_weights(self, pair: np.ndarray, context: np.ndarray, root: np.ndarray) -> np.ndarray:
         new = self._new_share(context)
-        return np.log10((1 - new) * (pair / np.maximum(context, 1))[:, None] + new * root[:, None])
+        seen = (pair / np.maximum(context, 1)).astype(np.float32)[:, None]
+        return np.log10((1 - new) * seen + new * root.astype(np.float32)[:, None])
 
     def read(self, tokens: np.ndarray, lengths: np.ndarray, start: int) -> np.ndarray:
         """Log10 probability of each text: one pass from left to right over all texts side by side."""
@@ -227,7 +228,7 @@ def score_block(n_tokens: int, n_words: int):
 
 
 def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text",
-                    block_bytes: int = 12 << 20, bucket_keys: int = 2_000_000) -> DataFrame:
+                    block_bytes: int = 7 << 20, bucket_keys: int = 2_000_000) -> DataFrame:
     """Learn from the documents that are not held out and score all of them; one row per row of ``docs``.
 
     Returns the id, ``held_out``, ``n_tokens`` (words and one end), ``n_known``
