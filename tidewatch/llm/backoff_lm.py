@@ -38,6 +38,17 @@ END = 1  # hash of the end token, which is also the state before a text's first
 POWERS = (0.04, 0.1, 0.2, 0.4)
 
 
+def pack(numbers: np.ndarray) -> bytes:
+    """Numbers as bytes, all lowest bytes first: small numbers then compress well."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def unpack(data: bytes | pa.Buffer, dtype: type) -> np.ndarray:
+    """Inverse of :func:`pack`."""
+    planes = np.frombuffer(data, dtype=np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(dtype).ravel()
+
+
 def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(sorted word hashes, each token's place among them, tokens per text); every text ends with an end token."""
     split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
@@ -59,14 +70,14 @@ def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def make_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     """Blocks of about ``block_bytes`` of text from ``docs`` (id, text, learn)."""
 
-    def pack(batches: list[pa.RecordBatch], number: int) -> pa.RecordBatch:
+    def block_of(batches: list[pa.RecordBatch], number: int) -> pa.RecordBatch:
         table = pa.Table.from_batches(batches).combine_chunks()
         words, tokens, lengths = tokenize(table["text"].combine_chunks())
         one = lambda a: pa.ListArray.from_arrays(pa.array([0, len(a)], pa.int32()), a)
         whole = lambda name: table[name].combine_chunks()
         return pa.RecordBatch.from_arrays(
             [pa.array([(TaskContext.get().partitionId() << 32) + number]), one(whole("id")), one(whole("learn")),
-             one(pa.array(lengths, pa.int32())), pa.array([tokens.tobytes()]), pa.array([words.tobytes()]),
+             one(pa.array(lengths, pa.int32())), pa.array([pack(tokens)]), pa.array([words.tobytes()]),
              pa.array([len(tokens)])],
             names=["block", "ids", "learn", "lengths", "tokens", "words", "n_tokens"])
 
@@ -77,10 +88,10 @@ def make_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
                 held.append(batch.slice(at, 500))
                 size += int(pc.sum(pc.binary_length(held[-1].column("text"))).as_py())
                 if size >= block_bytes:
-                    yield pack(held, number)
+                    yield block_of(held, number)
                     held, size, number = [], 0, number + 1
         if held:
-            yield pack(held, number)
+            yield block_of(held, number)
 
     kind = docs.schema["id"].dataType.simpleString()
     return docs.mapInArrow(run, f"block long, ids array<{kind}>, learn array<boolean>, lengths array<int>, "
@@ -92,7 +103,7 @@ class Block:
 
     def __init__(self, row: dict):
         self.words = np.frombuffer(row["words"], dtype=np.uint64)
-        self.tokens = np.frombuffer(row["tokens"], dtype=np.int32).astype(np.int64)
+        self.tokens = unpack(row["tokens"], np.int32).astype(np.int64)
         self.lengths = np.asarray(row["lengths"], dtype=np.int64)
         learn = np.repeat(np.asarray(row["learn"], dtype=bool), self.lengths)
         n = len(self.words)
@@ -117,7 +128,8 @@ def send_counts(buckets: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
                 block = Block(row)
                 keys, counts = block.keys[block.order], block.counts[block.order]
                 cuts = np.searchsorted(keys, bucket_bounds(buckets))
@@ -125,7 +137,7 @@ def send_counts(buckets: int):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([i for i, _, _ in pieces], pa.int32()), pa.array([row["block"]] * len(pieces)),
                      pa.array([keys[a:b].tobytes() for _, a, b in pieces]),
-                     pa.array([counts[a:b].astype(np.int32).tobytes() for _, a, b in pieces])],
+                     pa.array([pack(counts[a:b].astype(np.int32)) for _, a, b in pieces])],
                     names=["bucket", "block", "keys", "counts"])
 
     return run
@@ -140,12 +152,12 @@ def add_counts(pieces: pa.Table) -> pa.Table:
     """Add up one bucket's counts over all blocks; answers each block in the order it asked."""
     pieces = pieces.combine_chunks()
     keys = [np.frombuffer(k.as_buffer(), dtype=np.uint64) for k in pieces["keys"]]
-    counts = np.concatenate([np.frombuffer(c.as_buffer(), dtype=np.int32) for c in pieces["counts"]])
+    counts = np.concatenate([unpack(c.as_buffer(), np.int32) for c in pieces["counts"]])
     known, place = np.unique(np.concatenate(keys), return_inverse=True)
     total = np.bincount(place, weights=counts).astype(np.int64)
     words = total[(known & np.uint64(1)) == 1]
     ends = np.cumsum([len(k) for k in keys])
-    answers = [total[place[b - len(k):b]].tobytes() for k, b in zip(keys, ends)]
+    answers = [pack(total[place[b - len(k):b]]) for k, b in zip(keys, ends)]
     first = [1] + [0] * (len(keys) - 1)
     return pa.table({
         "block": pieces["block"], "bucket": pieces["bucket"], "counts": pa.array(answers, pa.binary()),
@@ -211,7 +223,7 @@ def score_block(n_tokens: int, n_words: int):
         row = blocks.to_pylist()[0]
         block = Block(row)
         answers = answers.sort_by("bucket")
-        counts = np.concatenate([np.frombuffer(c.as_buffer(), dtype=np.int64) for c in answers["counts"]])
+        counts = np.concatenate([unpack(c.as_buffer(), np.int64) for c in answers["counts"]])
         automaton = Automaton(block, counts, n_tokens, n_words)
         starts = np.cumsum(block.lengths) - block.lengths
         scores = automaton.read(block.tokens, block.lengths, block.end)
@@ -228,7 +240,7 @@ def score_block(n_tokens: int, n_words: int):
 
 
 def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text",
-                    block_bytes: int = 7 << 20, bucket_keys: int = 2_000_000) -> DataFrame:
+                    block_bytes: int = 4 << 20, bucket_keys: int = 1_000_000) -> DataFrame:
     """Learn from the documents that are not held out and score all of them; one row per row of ``docs``.
 
     Returns the id, ``held_out``, ``n_tokens`` (words and one end), ``n_known``

@@ -96,7 +96,9 @@ class ByteCnn:
             pairs = (x[:, :-1] << 8) | x[:, 1:]
             response = head.take(pairs[:, :places], axis=0)
             response[:, :, self.filters:] += tail.take(pairs[:, 2:2 + places], axis=0)
-            out.append(response.max(axis=1))
+            while (n := response.shape[1]) > 1:  # the largest of all places, by folding one half onto the other
+                response = np.maximum(response[:, :(n + 1) // 2], response[:, n // 2:])
+            out.append(response[:, 0])
         return self._softmax(np.concatenate(out)) if out else np.empty((0, len(self.classes)))
 
 
