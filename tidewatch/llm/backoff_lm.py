@@ -90,6 +90,7 @@ def make_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
                 if size >= block_bytes:
                     yield block_of(held, number)
                     held, size, number = [], 0, number + 1
+                    pa.default_memory_pool().release_unused()
         if held:
             yield block_of(held, number)
 
@@ -240,7 +241,7 @@ def score_block(n_tokens: int, n_words: int):
 
 
 def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text",
-                    block_bytes: int = 4 << 20, bucket_keys: int = 1_000_000) -> DataFrame:
+                    block_bytes: int = 2 << 20, bucket_keys: int = 1_000_000) -> DataFrame:
     """Learn from the documents that are not held out and score all of them; one row per row of ``docs``.
 
     Returns the id, ``held_out``, ``n_tokens`` (words and one end), ``n_known``
