@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 # Grammar of a number in an export: optional sign, digits with an optional
 # decimal point, optional exponent; or exactly Infinity, -Infinity or NaN.
-NUMBER_PATTERN = r"^([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|Infinity|-Infinity|NaN)$"
+NUMBER_PATTERN = r"^([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|Infinity|-Infinity|NaN)\z"
 
 # Bound that replaces an infinite feature value (not a clamp).
 INFINITY_BOUND = 1e10
@@ -103,5 +103,8 @@ def value_class_of_trimmed(t: Column | str) -> Column:
         .when(s == F.lit("Infinity"), F.lit("pos_inf"))
         .when(s == F.lit("-Infinity"), F.lit("neg_inf"))
         .when(~s.rlike(NUMBER_PATTERN), F.lit("not_number"))
+        # Digits beyond the range of a double, such as 1e999, read as infinity too.
+        .when(s.try_cast("double") == F.lit(float("inf")), F.lit("pos_inf"))
+        .when(s.try_cast("double") == F.lit(float("-inf")), F.lit("neg_inf"))
         .otherwise(F.lit("valid"))
     )

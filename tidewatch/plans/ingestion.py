@@ -4,14 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewatch.sources.csv import header_names, ingest_flow_csv, read_csv_inferred
+from tidewatch.sources.csv import header_conflicts, header_names, ingest_flow_csv, read_csv_inferred
 from tidewatch.sources.tables import read_table
 from tidewatch.workspace import new_work_dir
 
 
 def strip_flow_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each export file's header names, as written and with surrounding spaces stripped."""
-    return header_names(read_table(spark, data_dir, "flow_csv_lines"))
+    """Each export file's header names, as written and with surrounding spaces stripped.
+
+    Raises ValueError if two names of one file become equal by stripping.
+    """
+    names = header_names(read_table(spark, data_dir, "flow_csv_lines"))
+    conflict = header_conflicts(names).first()
+    if conflict:
+        raise ValueError(f"{conflict['file_name']}: columns {conflict['raw_names']} have the same name when stripped")
+    return names
 
 
 def ingest_flow_export(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:

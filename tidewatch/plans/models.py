@@ -68,14 +68,15 @@ def register_model_version(spark: SparkSession, data_dir: str, path: str | None
     new_tensors = merged.select(
         F.lit(FLOW_MODEL).alias("model_id"), F.lit(None).cast("long").alias("client_id"), "tensor", "shape", "values",
         F.lit(None).cast("long").alias("n_rows"), F.lit(None).cast("double").alias("loss"))
-    max_id = tensors.agg(F.max("tensor_row_id")).first()[0] or 0
+    # Numbered after the rows that stay, so merging the same version again changes nothing.
+    max_id = tensors.filter(F.col("model_id") != FLOW_MODEL).agg(F.max("tensor_row_id")).first()[0] or 0
     new_tensors = new_tensors.withColumn("tensor_row_id", F.lit(max_id + 1) + F.col("tensor").cast("long"))
     new_spec = specs.filter(F.col("model_id") == ROUND_MODEL).withColumn("model_id", F.lit(FLOW_MODEL))
     out_specs, out_tensors = wt.merge_model_version(specs, tensors, new_spec, new_tensors)
     path = path or new_work_dir(spark, "registry")
-    out_specs.write.parquet(f"{path}/model_specs")
-    out_tensors.write.parquet(f"{path}/model_tensors")
-    reg = spark.read.parquet(f"{path}/model_tensors")
+    out_specs.write.parquet(f"{path}/model_specs.parquet")
+    out_tensors.write.parquet(f"{path}/model_tensors.parquet")
+    reg = spark.read.parquet(f"{path}/model_tensors.parquet")
     return reg.groupBy("model_id", "client_id").agg(F.count(F.lit(1)).cast("int").alias("n_tensors"),
                                                     F.sum(F.size("values")).cast("long").alias("n_parameters"))
 
