@@ -131,14 +131,33 @@ def test_repeated_passage_is_cut_from_all_but_its_first_document(spark):
     assert all(got[i].text == t.replace(passage + "\n", "" if i else passage + "\n") for i, t in rows)
 
 
+def test_passage_inside_longer_sentences_is_cut_where_its_clauses_line_up(spark):
+    passage = ("the keeper of the northern light wrote down every ship that passed, its flag and its heading, "
+               "the state of the sea at noon, and whether the lamp had needed oil; on quiet days he drew birds, "
+               "which his daughter later coloured in with tea and ink")
+    rows = [(i, f"{prose(i, 3)} Somebody with the number {i} told us that {passage} until year {i} came. {prose(9 + i, 3)}")
+            for i in range(3)]
+    got = {r.doc_id: r for r in remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[0].text == rows[0][1]
+    for i in (1, 2):
+        assert "its flag" not in got[i].text and "drew birds" not in got[i].text
+        assert prose(i, 3) in got[i].text and prose(9 + i, 3) in got[i].text
+
+
 def test_repeated_spans_match_a_dictionary_of_runs(odd_docs, odd_rows):
     run, least = 3, 15
     first, documents = {}, sorted({(low(i), t or "") for i, t, *_ in odd_rows})
     runs = {}
     for i, text in documents:
         split = [s.lower().split() for s in sentences(text)]
-        runs[i, text] = [(k, " ".join(sum(split[k:k + run], []))) for k in range(max(1, len(split) - run + 1))
-                         if len(sum(split[k:k + run], [])) >= least]
+        runs[i, text] = []
+        for k in range(len(split)):
+            end, span = k, []
+            while end < len(split) and (end - k < run or len(span) < least):
+                span += split[end]
+                end += 1
+            if len(span) >= least and (end - k >= run or k == 0):
+                runs[i, text].append((k, " ".join(span)))
     places = {}
     for (i, text), found in runs.items():
         for k, s in found:
@@ -148,7 +167,7 @@ def test_repeated_spans_match_a_dictionary_of_runs(odd_docs, odd_rows):
     expected = []
     for i, t, *_ in odd_rows:
         starts = [k for k, s in runs[low(i), t or ""] if first[s] != (low(i), t or "", k)]
-        expected.append((low(i), *cut_sentences(t or "", starts, run)))
+        expected.append((low(i), *cut_sentences(t or "", starts, run, least)))
     got = remove_repeated_spans(odd_docs).collect()
     assert sorted((low(r.doc_id), r.text, r.n_removed) for r in got) == sorted(expected)
 

@@ -16,39 +16,59 @@ from pyspark.sql import functions as F
 
 from tidewatch.llm.columns import whole_text
 
-SENTENCE_END = re.compile(r"[.!?]+\s+|\n\s*")
+SENTENCE_END = re.compile(r"[.!?,;:]+\s+|\n\s*")
 
 
 def sentences(text: str) -> list[str]:
-    """The text cut after each sentence or line; joined, the pieces are the text."""
+    """The text cut after each sentence, clause or line; joined, the pieces are the text.
+
+    A copied passage often starts and ends inside a sentence.  Clauses let it
+    line up with its source soon after.
+    """
     ends = [m.end() for m in SENTENCE_END.finditer(text)]
     cuts = [0, *(e for e in ends if e < len(text)), len(text)]
     return [text[a:b] for a, b in zip(cuts, cuts[1:]) if a < b]
 
 
-def span_hashes(text: str, run: int, min_words: int) -> list[int | None]:
-    """A hash for each run of ``run`` sentences by its first; None where it has fewer than ``min_words`` words.
+def run_ends(sizes: list[int], run: int, min_words: int) -> list[int]:
+    """For each sentence that starts a run, the end of the shortest run of ``run`` sentences and ``min_words`` words.
 
-    Case, white space and a text's shorter end do not matter: a text of fewer
-    sentences is one run.
+    ``sizes`` are the sentences' words.  A text of fewer sentences is one run if it has the words.
     """
+    ends, end, words = [], 0, 0
+    for start, size in enumerate(sizes):
+        while end < len(sizes) and (end - start < run or words < min_words):
+            words += sizes[end]
+            end += 1
+        if words < min_words or (start and end - start < run):
+            break
+        ends.append(end)
+        words -= size
+    return ends
+
+
+def span_hashes(text: str, run: int, min_words: int) -> list[int]:
+    """A hash for each run of sentences, by its first one; case and white space do not matter."""
     split = [s.lower().split() for s in sentences(text)]
-    sizes, plain = [len(s) for s in split], [" ".join(s) for s in split]
-    return [xxhash.xxh3_64_intdigest(" ".join(plain[i:i + run])) - (1 << 63) if sum(sizes[i:i + run]) >= min_words
-            else None for i in range(max(min(1, len(split)), len(split) - run + 1))]
+    plain = [" ".join(s) for s in split]
+    return [xxhash.xxh3_64_intdigest(" ".join(plain[i:end])) - (1 << 63)
+            for i, end in enumerate(run_ends([len(s) for s in split], run, min_words))]
 
 
-def cut_sentences(text: str, starts: list[int], run: int) -> tuple[str, int]:
+def cut_sentences(text: str, starts: list[int], run: int, min_words: int) -> tuple[str, int]:
     """The text without the sentences of the runs that begin at ``starts``, and how many those are."""
-    covered = {i for s in starts for i in range(s, s + run)}
     pieces = sentences(text)
+    ends = run_ends([len(s.split()) for s in pieces], run, min_words)
+    covered = {i for s in starts for i in range(s, ends[s])}
     left = [p for i, p in enumerate(pieces) if i not in covered]
     return "".join(left), len(pieces) - len(left)
 
 
 def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", run: int = 3,
                           min_words: int = 15) -> DataFrame:
-    """Cut every sentence inside a run of ``run`` sentences that an earlier place already holds.
+    """Cut every sentence inside a run that an earlier place already holds.
+
+    A run has at least ``run`` sentences and ``min_words`` words.
 
     Returns one row per row of ``docs``: its id, the ``text`` that is left
     and ``n_removed``, the sentences cut.  A whole copy of an earlier text is left
@@ -62,7 +82,7 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     @F.arrow_udf("text string, n_removed long")
     def cut(text: pa.Array, starts: pa.Array) -> pa.Array:
-        rows = [cut_sentences(t.as_py(), s.as_py(), run) if s.is_valid else (t.as_py(), 0)
+        rows = [cut_sentences(t.as_py(), s.as_py(), run, min_words) if s.is_valid else (t.as_py(), 0)
                 for t, s in zip(text, starts)]
         return pa.StructArray.from_arrays([pa.array([t for t, _ in rows], pa.string()),
                                            pa.array([n for _, n in rows], pa.int64())], ["text", "n_removed"])
@@ -70,7 +90,7 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rows = docs.select(F.col(id_col).alias("id"), whole_text(F.col(text_col)).alias("text"))
     rows = rows.select("id", F.xxhash64("id", "text").alias("key"), F.hash("text", "id").alias("key2"), "text")
     spans = (rows.select("id", "key", "key2", hashes("text").alias("hashes"))
-             .select("id", "key", "key2", F.posexplode("hashes").alias("at", "hash")).filter("hash is not null"))
+             .select("id", "key", "key2", F.posexplode("hashes").alias("at", "hash")))
     place = F.struct("id", "key", "at")
     first = spans.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first != last")
     repeats = (spans.join(first.select("hash", "first"), "hash").filter(place != F.col("first"))
