@@ -117,10 +117,12 @@ def labelled_sample(docs: DataFrame, text_col: str, label_col: str, id_col: str,
     text, label = F.col("text"), F.col("label")
     rows = docs.select(F.col(label_col).cast("string").alias("label"), whole_text(F.col(text_col)).alias("text"),
                        F.xxhash64(F.col(id_col)).alias("hash")).filter(label.isNotNull() & (text != ""))
-    share = rows.groupBy("label").agg((F.lit(float(per_class)) / F.count(F.lit(1))).alias("share"))
-    chosen = rows.join(share, "label").filter(F.pmod("hash", F.lit(1 << 30)) < F.col("share") * (1 << 30))
     start = F.pmod(F.xxhash64("hash"), F.greatest(F.char_length(text) - WINDOW, F.lit(1))) + 1
-    return chosen.select("label", F.substring(text, start.cast("int"), F.lit(2 * WINDOW)).alias("text")).collect()
+    # Passages are cut before the join, so that whole texts are never shuffled.
+    passages = rows.select("label", "hash", F.substring(text, start.cast("int"), F.lit(2 * WINDOW)).alias("text"))
+    share = rows.groupBy("label").agg((F.lit(float(per_class)) / F.count(F.lit(1))).alias("share"))
+    chosen = passages.join(share, "label").filter(F.pmod("hash", F.lit(1 << 30)) < F.col("share") * (1 << 30))
+    return chosen.select("label", "text").collect()
 
 
 def train_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang",
