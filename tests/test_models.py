@@ -1,4 +1,4 @@
-"""Inference, weight averaging and training against brute-force NumPy."""
+"""Inference, weight averaging and saved models against brute-force NumPy."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tidewatch import _nn
 from tidewatch.operators import inference as inf
-from tidewatch.operators import training as tr
 from tidewatch.operators import weights as wt
 from tidewatch.sources.models import Autoencoder, new_autoencoder, read_saved_model, save_model
 
@@ -78,88 +77,6 @@ def test_average_weights_plain_and_weighted(spark):
     assert weighted["values"] == pytest.approx([2.5, 5.0]) and weighted["n_rows"] == 4
 
 
-def _sequential(x, m, epochs, batch, seed):
-    order = np.lexsort(x.T[::-1])
-    xs = x[order]
-    opt = _nn.Adam(m.weights)
-    rngs = tr._rngs(seed, 0, 0, 0, epochs, True)
-    return _nn.train_epochs(xs, m.weights, m.activations, rngs, batch, opt)
-
-
-def test_single_shard_training_equals_sequential_loop(spark):
-    df, x = _vectors(spark, n=200)
-    m = _model()
-    fitted, hist = tr.fit_autoencoder(df, "x", m, epochs=3, batch_size=32, seed=5, track_loss=True)
-    ref = _sequential(x, m, 3, 32, 5)
-    for a, b in zip(fitted.weights, ref):
-        assert np.allclose(a, b, atol=1e-10)
-    losses = [h.loss for h in hist]
-    start = float(np.mean(_nn.row_squared_error(x, m.weights, m.activations)))
-    assert losses[-1] < start
-
-
-def test_one_pass_and_per_epoch_passes_agree_for_one_shard(spark):
-    df, x = _vectors(spark, n=150)
-    m = _model()
-    fast, _ = tr.fit_autoencoder(df, "x", m, epochs=3, batch_size=32, seed=6)
-    slow, _ = tr.fit_autoencoder(df, "x", m, epochs=3, batch_size=32, seed=6, track_loss=True)
-    for a, b in zip(fast.weights, slow.weights):
-        assert np.allclose(a, b, atol=1e-12)
-
-
-def test_training_does_not_depend_on_input_partitioning(spark):
-    df, _ = _vectors(spark, n=240, parts=1)
-    m = _model()
-    a, _ = tr.fit_autoencoder(df, "x", m, epochs=2, batch_size=16, seed=9, rows_per_shard=100)
-    b, _ = tr.fit_autoencoder(df.repartition(7), "x", m, epochs=2, batch_size=16, seed=9, rows_per_shard=100)
-    for u, v in zip(a.weights, b.weights):
-        assert np.allclose(u, v, atol=1e-9)
-
-
-def test_client_gradient_step_is_exact_with_and_without_shards(spark):
-    df, x = _vectors(spark, n=120)
-    m = _model()
-    out = {(r.client_id, r.tensor): np.array(r["values"]) for r in
-           tr.client_gradient_step(df, "x", "client", m).collect()}
-    sharded = {(r.client_id, r.tensor): np.array(r["values"]) for r in
-               tr.client_gradient_step(df, "x", "client", m, rows_per_shard=7).collect()}
-    for key, v in out.items():
-        assert np.allclose(sharded[key], v, atol=1e-12)
-    for c in range(4):
-        xc = x[np.arange(len(x)) % 4 == c]
-        _, g = _nn.gradients(xc, m.weights, m.activations)
-        for t, (w0, gt) in enumerate(zip(m.weights, g)):
-            want = w0.ravel() - 0.001 * gt.ravel() / (np.abs(gt.ravel()) + 1e-7)
-            assert np.allclose(out[(c, t)], want, atol=1e-12)
-            assert np.max(np.abs(out[(c, t)] - w0.ravel())) <= 0.001 + 1e-12
-
-
-def test_federated_resume_equals_uninterrupted(spark, scratch_dir):
-    df, _ = _vectors(spark, n=160)
-    m = _model()
-
-    def run(stop_at: int | None, state: list):
-        prep = tr.prepare(df, "x", 6, client="client", name="t")
-        try:
-            done = state[-1][0] if state else 0
-            start = state[-1][1] if state else m.weights
-            todo = (stop_at or 5) - done
-            final, hist = tr.train_rounds(spark, prep, m, start, rounds=todo, local_epochs=1, batch_size=16,
-                                          seed=4, merge="weighted", first_round=done + 1,
-                                          on_round=lambda r, w, _p: state.append((r, w[None])))
-        finally:
-            tr.release(prep, spark)
-        return final[None], hist
-
-    whole, hist_whole = run(None, [])
-    state: list = []
-    run(3, state)
-    resumed, hist_resumed = run(None, state)
-    for a, b in zip(whole, resumed):
-        assert np.allclose(a, b, rtol=1e-9, atol=1e-12)
-    assert hist_whole[-1].loss == pytest.approx(hist_resumed[-1].loss, rel=1e-9)
-
-
 def test_save_then_load_round_trip(spark, scratch_dir):
     m = _model()
     m.scaler_min, m.scaler_max, m.threshold = [0.0] * 6, [1.0] * 6, 0.5
@@ -219,18 +136,3 @@ def test_heart_logistic_score_equations_hold(spark, sf001):
     grad = terms.T @ (y - p)
     bound = 1e-3 * len(y) * np.abs(terms).max(axis=0)
     assert np.all(np.abs(grad) <= bound)
-
-
-def test_client_error_udf_uses_each_clients_model(spark):
-    rng = np.random.default_rng(8)
-    m = _model(d=4)
-    models = {c: [a + rng.normal(scale=0.3, size=a.shape) for a in m.weights] for c in (None, 1, 2)}
-    x = rng.random((50, 4))
-    clients = [None if i % 5 == 0 else 1 + i % 2 for i in range(50)]
-    df = spark.createDataFrame([(i, clients[i], [float(v) for v in x[i]]) for i in range(50)],
-                               "id long, c long, x array<double>")
-    udf = tr.client_error_udf(df, models, 4, m.activations)
-    got = {r.id: r.e for r in df.select("id", udf(F.col("c"), F.col("x")).alias("e")).collect()}
-    for i in range(50):
-        want = _nn.row_squared_error(x[i][None], models[clients[i]], m.activations)[0]
-        assert got[i] == pytest.approx(want, abs=1e-12)

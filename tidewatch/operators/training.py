@@ -3,548 +3,434 @@
 How a training run is laid out
 ------------------------------
 1. :func:`prepare` writes the training rows once as a table bucketed by
-   ``(client_id, shard)``.  A client with more than ``rows_per_shard`` rows
-   is split into several shards by a hash of the row, so no task ever holds
-   more than about ``rows_per_shard`` rows however skewed the clients are.
-   Grouping that table by its bucket columns needs no shuffle, so every
-   training pass reads the rows in place.
-2. A *pass* is one ``groupBy(client_id, shard).applyInArrow`` job.  Each shard
-   starts from its client's current weights (broadcast; model-sized),
-   optionally measures their loss on its rows, trains ``local_epochs`` epochs
-   of mini-batch Adam in NumPy and emits its new weights as rows of a
-   weights table.
-3. The pass output is merged by Spark aggregates: shards of a client by row
-   count (local SGD within the client), then, for federated training, clients
-   into one model (plain or row-weighted mean).  Only the merged weights
-   (one model, or one per client) come back to the driver for the next pass.
-
-Determinism: rows inside a shard are ordered by content and every random
-choice is seeded from ``(seed, client, shard, epoch)``, so reruns and restarts
-give the same weights, and a client held in one shard trains exactly like a
-sequential loop over its rows.
+   ``(client_id, shard)``.  Every client has the same number of shards, which
+   the caller states, whatever its number of rows.
+2. A *pass* is one epoch: one ``groupBy(client_id, shard).applyInArrow`` job
+   that reads the table in place.  Each shard streams its rows in windows of
+   fixed size through mini-batch Adam, so its memory does not depend on its
+   rows, and returns one row with its new weights and optimiser moments.
+3. Spark averages these rows: the shards of a client by row count, then, for
+   federated training, the clients (plainly or by rows).
+
+One merged model is broadcast to the next pass.  Models of single clients stay
+in a table; each shard finds its own ahead of its rows.
+
+More shards use more cores and average more copies of the model, each trained
+on fewer rows, so a run is repeatable only with the same ``shards``.  Rows are
+ordered by a hash of their content and every random choice is seeded, so a
+rerun or a restart gives the same weights up to rounding.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidewatch import ship_code
-from tidewatch._nn import Adam, gradients, row_squared_error, train_epochs
-from tidewatch.operators.inference import list_to_matrix
-from tidewatch.sources.models import MAX_BROADCAST_VALUES, Autoencoder
+from tidewatch._nn import Adam, glorot_init, gradients, row_squared_error, train_epochs
+from tidewatch.operators.inference import error_column, list_to_matrix
+from tidewatch.sources.models import Autoencoder
+from tidewatch.sources.tables import materialise
 from tidewatch.workspace import new_work_dir
 
 ship_code()
 
 CLIENT = "client_id"
 SHARD = "shard"
+SHARDS = 8  # shards per client unless the caller states another number
+WINDOW_ROWS = 16_384  # rows that a task holds and shuffles at a time
+PORTIONS = 4_096  # a repeated vector's copies are dealt out in at most so many portions
 
-PASS_SCHEMA = T.StructType([
-    T.StructField(CLIENT, T.LongType()),
-    T.StructField(SHARD, T.IntegerType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("tensor", T.IntegerType()),
-    T.StructField("shape", T.ArrayType(T.IntegerType())),
-    T.StructField("values", T.ArrayType(T.DoubleType())),
-    T.StructField("n_rows", T.LongType()),
-    T.StructField("steps", T.LongType()),
-    T.StructField("sse_start", T.DoubleType()),
-    T.StructField("sse_end", T.DoubleType()),
-])
-
-PASS_ARROW = pa.schema([
-    (CLIENT, pa.int64()), (SHARD, pa.int32()), ("kind", pa.string()), ("tensor", pa.int32()),
-    ("shape", pa.list_(pa.int32())), ("values", pa.list_(pa.float64())), ("n_rows", pa.int64()),
-    ("steps", pa.int64()), ("sse_start", pa.float64()), ("sse_end", pa.float64()),
-])
+STATE_SCHEMA = "client_id long, n_rows long, steps long, squared_error double, state array<double>"
+STATE_ARROW = pa.schema([(CLIENT, pa.int64()), ("n_rows", pa.int64()), ("steps", pa.int64()),
+                         ("squared_error", pa.float64()), ("state", pa.list_(pa.float64()))])
+
+
+# --- rows ---------------------------------------------------------------------------------------
+
+def deal_rows(df: DataFrame, x: str, width: int, client: str | None = None, shards: int = SHARDS) -> DataFrame:
+    """Training rows dealt over ``shards`` shards per client: client_id, shard, place, copies, x.
+
+    ``client`` names the column whose values are clients (null is a client of
+    its own); without it the whole table is one client.  Equal vectors are
+    counted before they are shuffled and their copies dealt out again, so no
+    shard fills up with them.  Vectors that are null, hold a null or have
+    another length than ``width`` are left out.
+    """
+    if shards < 1:
+        raise ValueError("shards must be at least 1")
+    who = F.col(client).cast("long") if client else F.lit(0).cast("long")
+    rows = df.select(who.alias(CLIENT), F.col(x).cast("array<double>").alias("x"))
+    usable = (F.size("x") == width) & ~F.exists("x", lambda v: v.isNull())
+    counted = rows.filter(F.col("x").isNotNull() & usable).groupBy(CLIENT, "x").agg(F.count(F.lit(1)).alias("n"))
+    portions = F.least(F.col("n"), F.lit(PORTIONS))
+    dealt = counted.select(CLIENT, "x", "n", portions.alias("portions"),
+                           F.explode(F.sequence(F.lit(0).cast("long"), portions - 1)).alias("portion"))
+    start = F.xxhash64("x")
+    return dealt.select(
+        CLIENT, F.pmod(F.pmod(start, F.lit(shards)) + F.col("portion"), F.lit(shards)).cast("int").alias(SHARD),
+        F.xxhash64("x", "portion").alias("place"),
+        (F.floor(F.col("n") / F.col("portions"))
+         + (F.col("portion") < F.col("n") % F.col("portions")).cast("long")).alias("copies"), "x")
 
 
 @dataclass
 class Prepared:
-    """Training rows written as a bucketed table, with per-client row and shard counts."""
+    """Training rows written as a bucketed table."""
 
+    spark: SparkSession
     table: str
-    path: str
     width: int
-    client_rows: dict
-    client_shards: dict
+    shards: int
+    n_rows: int
+    n_clients: int
 
-    @property
-    def n_rows(self) -> int:
-        return int(sum(self.client_rows.values()))
+    def rows(self) -> DataFrame:
+        return self.spark.table(self.table)
 
-    @property
-    def single_shard(self) -> bool:
-        return all(s == 1 for s in self.client_shards.values())
+    def __enter__(self) -> Prepared:
+        return self
 
+    def __exit__(self, *_error) -> None:
+        """Forget the catalog entry; the files stay in the checkpoint folder."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
 
-def prepare(df: DataFrame, x: str, width: int, client: str | None = None, rows_per_shard: int = 16384,
-            max_clients: int = 100_000, name: str = "train") -> Prepared:
-    """Write ``(client_id, shard, x)`` as a bucketed table for repeated passes.
 
-    ``client`` names the column whose values are clients (null is a client of
-    its own); without it the whole table is one client.  Client row counts are
-    one small aggregate; they are collected only after checking how many
-    clients there are.
-    """
+def prepare(df: DataFrame, x: str, width: int, client: str | None = None, shards: int = SHARDS,
+            name: str = "train") -> Prepared:
+    """Write :func:`deal_rows` as a table whose buckets each pass reads without a shuffle."""
     spark = df.sparkSession
-    cid = (F.col(client).cast("long") if client else F.lit(0).cast("long")).alias(CLIENT)
-    base = df.select(cid, F.col(x).alias("x"))
-    counts = base.groupBy(CLIENT).agg(F.count(F.lit(1)).alias("n"))
-    if counts.limit(max_clients + 1).count() > max_clients:
-        raise ValueError(f"more than {max_clients} clients")
-    rows = counts.collect()
-    client_rows = {r[CLIENT]: int(r["n"]) for r in rows}
-    client_shards = {c: max(1, -(-n // rows_per_shard)) for c, n in client_rows.items()}
-    shards = spark.createDataFrame([(c, s) for c, s in client_shards.items()], f"{CLIENT} long, _n_shards int")
-    keyed = base.join(F.broadcast(shards), base[CLIENT].eqNullSafe(shards[CLIENT]), "inner") \
-        .select(base[CLIENT], F.pmod(F.xxhash64("x"), F.col("_n_shards")).cast("int").alias(SHARD), "x")
-    # One bucket per shard up to Spark's bucket limit; beyond it a bucket task trains several shards in turn.
-    max_buckets = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets", "100000"))
-    n_buckets = max(1, min(sum(client_shards.values()), max_buckets))
     path = new_work_dir(spark, name)
     table = f"tidewatch_{name}_{path.rsplit('-', 1)[-1]}"
-    (keyed.repartition(n_buckets, CLIENT, SHARD).write.bucketBy(n_buckets, CLIENT, SHARD)
-     .sortBy(CLIENT, SHARD).option("path", path).saveAsTable(table))
-    return Prepared(table, path, width, client_rows, client_shards)
+    # Four buckets for each shard of a client keep most shards in tasks of their own.
+    buckets = 4 * shards if client is None else max(4 * shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets", "100000")))
+    (deal_rows(df, x, width, client, shards).repartition(buckets, CLIENT, SHARD)
+     .write.bucketBy(buckets, CLIENT, SHARD).sortBy(CLIENT, SHARD, "place").option("path", path).saveAsTable(table))
+    per_client = spark.table(table).groupBy(CLIENT).agg(F.sum("copies").alias("n"))
+    n_rows, n_clients = per_client.agg(F.sum("n"), F.count(F.lit(1))).first()
+    return Prepared(spark, table, width, shards, int(n_rows or 0), int(n_clients))
+
+
+def windows(batches: Iterator[pa.RecordBatch], width: int, size: int) -> Iterator[np.ndarray]:
+    """A shard's vectors, every copy counted, in matrices of ``size`` rows (the last may have fewer)."""
+    held, n = [], 0
+    for batch in batches:
+        x, _ = list_to_matrix(batch.column("x"), width)
+        ends = np.cumsum(batch.column("copies").to_numpy())
+        at, total = 0, int(ends[-1]) if len(ends) else 0
+        while at < total:
+            take = min(size - n, total - at)
+            held.append(x[np.searchsorted(ends, np.arange(at, at + take), side="right")])
+            at, n = at + take, n + take
+            if n == size:
+                yield np.concatenate(held)
+                held, n = [], 0
+    if held:
+        yield np.concatenate(held)
+
+
+# --- models as flat states ----------------------------------------------------------------------
+
+def flatten(arrays: list[np.ndarray]) -> np.ndarray:
+    """Tensors as one vector, in order and row-major."""
+    return np.concatenate([np.asarray(a, dtype=np.float64).ravel() for a in arrays])
+
+
+def unflatten(flat: np.ndarray, shapes: list[tuple]) -> list[np.ndarray]:
+    """Inverse of :func:`flatten`."""
+    ends = np.cumsum([int(np.prod(s)) for s in shapes])
+    return [part.reshape(s).copy() for part, s in zip(np.split(np.asarray(flat), ends[:-1]), shapes)]
 
 
-def release(prep: Prepared, spark) -> None:
-    """Forget the catalog entry of a prepared table (its files stay in the checkpoint folder)."""
-    spark.sql(f"DROP TABLE IF EXISTS {prep.table}")
+@dataclass
+class State:
+    """Weights with Adam's two moments and number of steps."""
 
+    weights: list
+    m: list | None = None
+    v: list | None = None
+    steps: int = 0
 
-def _client_code(c) -> int:
-    return zlib.crc32(repr(c).encode())
+    @classmethod
+    def from_flat(cls, flat: np.ndarray, steps: int, shapes: list[tuple]) -> State:
+        parts = unflatten(flat, shapes * 3)
+        k = len(shapes)
+        return cls(parts[:k], parts[k:2 * k], parts[2 * k:], int(steps))
 
 
-def _rngs(seed: int, client, shard: int, first_epoch: int, epochs: int, shuffle: bool):
-    if not shuffle:
-        return [None] * epochs
-    return [np.random.default_rng(np.random.SeedSequence([seed, _client_code(client), shard, first_epoch + e]))
-            for e in range(epochs)]
+def tensor_rows(states: DataFrame, template: Autoencoder, *columns) -> DataFrame:
+    """One row per tensor (tensor, shape, values) from flat states, with the given columns beside them."""
+    shapes = [w.shape for w in template.weights]
+    starts = np.concatenate(([0], np.cumsum([int(np.prod(s)) for s in shapes])))
+    parts = [F.struct(F.lit(t).alias("tensor"), F.array(*[F.lit(int(d)) for d in s]).alias("shape"),
+                      F.slice("state", int(starts[t]) + 1, int(np.prod(s))).alias("values"))
+             for t, s in enumerate(shapes)]
+    return states.select(*columns, F.explode(F.array(*parts)).alias("_part")).select("*", "_part.*").drop("_part")
 
 
-def _sorted_rows(table: pa.Table, width: int) -> np.ndarray:
-    m, ok = list_to_matrix(table.column("x"), width)
-    m = m[ok]
-    if len(m) > 1:
-        m = m[np.lexsort(m.T[::-1])]
-    return m
+# --- one pass -----------------------------------------------------------------------------------
 
+def client_seed(client: int | None) -> int:
+    """A client's part of the random seeds."""
+    return zlib.crc32(repr(client).encode())
 
-@dataclass
-class PassConfig:
-    activations: list
-    local_epochs: int = 1
-    batch_size: int = 256
-    shuffle: bool = True
-    seed: int = 0
-    first_epoch: int = 0
-    carry_optimizer: bool = False
-    measure_start: bool = False
-    measure_end: bool = False
-
-
-def run_pass(spark, prep: Prepared, starts: dict, cfg: PassConfig) -> DataFrame:
-    """One training pass over every (client, shard); returns the pass's weights table.
-
-    ``starts`` maps a client id (or ``"*"`` for all clients) to
-    ``(weights, optimizer_state_or_None)``.
+
+def beside_states(rows: DataFrame, states: DataFrame | None, shards: int):
+    """Rows grouped by client and shard, in order; a client's state, if there are any, comes first in each shard."""
+    order = (CLIENT, SHARD, "place")
+    if states is None:
+        return rows.sortWithinPartitions(*order).groupBy(CLIENT, SHARD)
+    # A null place sorts first.
+    ahead = states.select(CLIENT, F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias(SHARD), "steps", "state")
+    return (rows.unionByName(ahead, allowMissingColumns=True).repartition(CLIENT, SHARD)
+            .sortWithinPartitions(*order).groupBy(CLIENT, SHARD))
+
+
+def split_state(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray | None, int, Iterator[pa.RecordBatch]]:
+    """The flat state that leads a shard (None if its client has none), its steps, and the rows after it."""
+    first = next(batches)
+    flat = first.column("state")[0]
+    if not flat.is_valid:
+        return None, 0, chain([first], batches)
+    return flat.values.to_numpy(), first.column("steps")[0].as_py(), chain([first.slice(1)], batches)
+
+
+def run_pass(prep: Prepared, template: Autoencoder, start: State | DataFrame | None, epoch: int, batch_size: int = 256,
+             seed: int = 0, shuffle: bool = True, train: bool = True) -> DataFrame:
+    """One epoch over every shard; one row per shard with rows, steps, squared error at the start and new state.
+
+    ``start`` is one state for all clients, a table with a state per client, or
+    None for fresh weights of each client's own.  Without ``train`` the pass
+    only measures.
     """
-    total = sum(sum(w.size for w in ws) for ws, _ in starts.values())
-    if total > MAX_BROADCAST_VALUES:
-        raise ValueError(f"{total} start parameters are too many to broadcast")
-    bc = spark.sparkContext.broadcast(starts)
-    width = prep.width
+    width, shapes, acts = prep.width, [w.shape for w in template.weights], list(template.activations)
+    widths = list(template.widths)
+    by_client = isinstance(start, DataFrame)
+    shared = None if by_client else prep.spark.sparkContext.broadcast(start)
+    size = batch_size * max(1, WINDOW_ROWS // batch_size)
 
-    def train_shard(key, table):
+    def train_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         client, shard = key[0].as_py(), key[1].as_py()
-        st = bc.value
-        weights, opt_state = st[client] if client in st else st["*"]
-        x = _sorted_rows(table, width)
-        n = x.shape[0]
-        sse_start = float(row_squared_error(x, weights, cfg.activations).sum() * width) if cfg.measure_start else None
-        if opt_state is not None and cfg.carry_optimizer:
-            opt = Adam(weights, opt_state[0], opt_state[1], opt_state[2])
+        if by_client:
+            flat, steps, batches = split_state(batches)
+            state = State.from_flat(flat, steps, shapes)
         else:
-            opt = Adam(weights)
-        rngs = _rngs(cfg.seed, client, shard, cfg.first_epoch, cfg.local_epochs, cfg.shuffle)
-        trained = train_epochs(x, weights, cfg.activations, rngs, cfg.batch_size, opt) if cfg.local_epochs else weights
-        sse_end = float(row_squared_error(x, trained, cfg.activations).sum() * width) if cfg.measure_end else None
-        out = [("w", trained)] + ([("m", opt.m), ("v", opt.v)] if cfg.carry_optimizer else [])
-        rows = {k: [] for k in PASS_SCHEMA.fieldNames()}
-        for kind, arrays in out:
-            for t, a in enumerate(arrays):
-                for k, v in ((CLIENT, client), (SHARD, shard), ("kind", kind), ("tensor", t),
-                             ("shape", list(a.shape)), ("values", a.ravel()), ("n_rows", n), ("steps", opt.t),
-                             ("sse_start", sse_start), ("sse_end", sse_end)):
-                    rows[k].append(v)
-        return pa.Table.from_pydict(rows, schema=PASS_ARROW)
-
-    table = spark.table(prep.table)
-    return table.groupBy(CLIENT, SHARD).applyInArrow(train_shard, PASS_SCHEMA)
-
-
-def merge_pass(pass_out: DataFrame, across_clients: str | None, single_client: bool = False) -> DataFrame:
-    """Merge shard weights per client (by rows), then optionally across clients.
-
-    ``across_clients``: None keeps one model per client; ``"mean"`` or
-    ``"weighted"`` merges clients into one model (client id null).  The
-    result carries the loss sums of the pass start and end over the rows.
-    """
-    first = F.col("tensor") == 0
-    w_only = F.col("kind") == "w"
-    per_client = pass_out.groupBy(CLIENT, "kind", "tensor").agg(
-        Summarizer.mean(array_to_vector("values"), F.col("n_rows").cast("double")).alias("_v"),
-        F.first("shape").alias("shape"),
-        F.sum("n_rows").alias("n_rows"),
-        F.max("steps").alias("steps"),
-        F.sum("sse_start").alias("sse_start"),
-        F.sum("sse_end").alias("sse_end"),
-    )
-    if across_clients is None:
-        return per_client.select(CLIENT, "kind", "tensor", "shape", vector_to_array("_v").alias("values"), "n_rows",
-                                 "steps", "sse_start", "sse_end")
-    if single_client:
-        # One client: its merged shards already are the model; skip the second aggregation.
-        return per_client.select(F.lit(None).cast("long").alias(CLIENT), "kind", "tensor", "shape",
-                                 vector_to_array("_v").alias("values"), "n_rows", "steps", "sse_start", "sse_end",
-                                 F.lit(1).cast("long").alias("n_clients"))
-    weight = F.col("n_rows").cast("double") if across_clients == "weighted" else F.lit(1.0)
-    merged = per_client.groupBy("kind", "tensor").agg(
-        Summarizer.mean(F.col("_v"), weight).alias("_v"),
-        F.first("shape").alias("shape"),
-        F.count(F.lit(1)).alias("n_clients"),
-        F.sum("n_rows").alias("n_rows"),
-        F.max("steps").alias("steps"),
-        F.sum(F.when(first & w_only, F.col("sse_start"))).alias("sse_start"),
-        F.sum(F.when(first & w_only, F.col("sse_end"))).alias("sse_end"),
-    )
-    return merged.select(F.lit(None).cast("long").alias(CLIENT), "kind", "tensor", "shape",
-                         vector_to_array("_v").alias("values"), "n_rows", "steps", "sse_start", "sse_end", "n_clients")
+            state = shared.value or State(glorot_init(widths, np.random.default_rng([seed, client_seed(client)])))
+        adam = Adam(state.weights, state.m, state.v, state.steps)
+        weights, n, error = state.weights, 0, 0.0
+        for number, x in enumerate(windows(batches, width, size)):
+            n += len(x)
+            error += float(row_squared_error(x, state.weights, acts).sum())
+            if train:
+                rng = np.random.default_rng([seed, client_seed(client), shard, epoch, number]) if shuffle else None
+                weights = train_epochs(x, weights, acts, [rng], batch_size, adam)
+        if n:
+            yield pa.RecordBatch.from_pydict(
+                {CLIENT: [client], "n_rows": [n], "steps": [adam.t], "squared_error": [error],
+                 "state": [flatten([*weights, *adam.m, *adam.v])]}, schema=STATE_ARROW)
 
+    return beside_states(prep.rows(), start if by_client else None, prep.shards).applyInArrow(train_shard, STATE_SCHEMA)
+
+
+def average_states(states: DataFrame, *keys: str, by_rows: bool = True) -> DataFrame:
+    """Mean state per ``keys``, by rows or plainly, with summed rows and errors."""
+    weight = F.col("n_rows").cast("double") if by_rows else F.lit(1.0)
+    return states.groupBy(*keys).agg(
+        F.sum("n_rows").alias("n_rows"), F.max("steps").alias("steps"), F.sum("squared_error").alias("squared_error"),
+        vector_to_array(Summarizer.mean(array_to_vector("state"), weight)).alias("state"))
 
-@dataclass
-class MergedModels:
-    """Collected merge result: weights (and optimizer state) per client, plus loss sums."""
-
-    weights: dict = field(default_factory=dict)
-    optimizer: dict = field(default_factory=dict)
-    n_rows: dict = field(default_factory=dict)
-    sse_start: dict = field(default_factory=dict)
-    sse_end: dict = field(default_factory=dict)
-    n_clients: int | None = None
-
-
-def collect_merged(merged: DataFrame, n_tensors: int) -> MergedModels:
-    rows = merged.collect()
-    out = MergedModels()
-    by_client: dict = {}
-    for r in rows:
-        by_client.setdefault(r[CLIENT], []).append(r)
-    for c, rs in by_client.items():
-        parts = {k: [None] * n_tensors for k in ("w", "m", "v")}
-        steps = 0
-        for r in rs:
-            parts[r["kind"]][r["tensor"]] = np.asarray(r["values"], dtype=np.float64).reshape(r["shape"])
-            steps = max(steps, int(r["steps"] or 0))
-            if r["kind"] == "w" and r["tensor"] == 0:
-                out.n_rows[c] = int(r["n_rows"])
-                out.sse_start[c] = r["sse_start"]
-                out.sse_end[c] = r["sse_end"]
-                if "n_clients" in r.asDict():
-                    out.n_clients = int(r["n_clients"])
-        out.weights[c] = parts["w"]
-        if parts["m"][0] is not None:
-            out.optimizer[c] = (parts["m"], parts["v"], steps)
-    return out
 
+# --- training runs ------------------------------------------------------------------------------
 
 @dataclass
 class RoundRecord:
+    """One round (or epoch) of training; ``loss`` is the resulting model's mean squared error over all rows."""
+
     round: int
     n_rows: int
     n_clients: int
     loss: float | None = None
-    client_losses: dict | None = None
-
-
-def train_rounds(spark, prep: Prepared, template: Autoencoder, start_weights, rounds: int, local_epochs: int = 1,
-                 batch_size: int = 256, shuffle: bool = True, seed: int = 0, merge: str | None = "mean",
-                 carry_optimizer: bool = False, track_loss: bool = True, first_round: int = 1,
-                 on_round: Callable | None = None) -> tuple[dict, list[RoundRecord]]:
-    """Run ``rounds`` passes; returns final weights per client (``None`` key when merged) and history.
-
-    ``start_weights`` is one weight list shared by every client, or a dict of
-    per-client weight lists.  With ``merge=None`` clients never share weights;
-    with ``"mean"`` / ``"weighted"`` all clients restart each round from the
-    merged model.  ``track_loss`` reports, per round, the mean squared
-    reconstruction error of the round's resulting model(s) over all rows,
-    measured at the start of the next pass (and by one evaluation pass after
-    the last round).  ``on_round(round, weights, record_of_previous)`` is
-    called after each round, for checkpointing.
+
+
+def train_rounds(prep: Prepared, template: Autoencoder, start: list, rounds: int, local_epochs: int = 1,
+                 batch_size: int = 256, shuffle: bool = True, seed: int = 0, weighted: bool = True,
+                 keep_moments: bool = False, track_loss: bool = True, first_round: int = 1,
+                 on_round: Callable | None = None) -> tuple[list, list[RoundRecord]]:
+    """Rounds of training from shared weights, merged over all clients after each; returns weights and history.
+
+    ``weighted`` merges clients by rows, else each counts the same.
+    ``keep_moments`` carries the optimiser's state into the next round.  A
+    round's loss is measured while the next one starts, and by one more pass
+    after the last.  ``on_round(round, weights, record_before)`` is called
+    after each round, for checkpoints.
     """
-    n_t = 2 * template.n_layers
-    acts = list(template.activations)
     if prep.n_rows == 0:
         raise ValueError("no rows to train on")
-    if isinstance(start_weights, dict):
-        starts = {c: (w, None) for c, w in start_weights.items()}
-    else:
-        starts = {"*": (start_weights, None)}
-    history: list[RoundRecord] = []
-    pending: RoundRecord | None = None
-    width = prep.width
-    per_client_end = merge is None and prep.single_shard
+    shapes = [w.shape for w in template.weights]
+    state, history = State(list(start)), []
+    loss = lambda squared_error: float(squared_error) / prep.n_rows
     for r in range(first_round, first_round + rounds):
-        cfg = PassConfig(acts, local_epochs, batch_size, shuffle, seed, (r - 1) * local_epochs, carry_optimizer,
-                         measure_start=track_loss and pending is not None,
-                         measure_end=track_loss and per_client_end and r == first_round + rounds - 1)
-        res = collect_merged(merge_pass(run_pass(spark, prep, starts, cfg), merge, len(prep.client_rows) == 1), n_t)
-        if pending is not None:
-            pending.loss = _loss(res.sse_start, prep.n_rows, width)
-            history.append(pending)
-        n_clients = res.n_clients if merge is not None else len(res.weights)
-        pending = RoundRecord(r, prep.n_rows, int(n_clients or 0))
-        if merge is not None:
-            w = res.weights[None]
-            starts = {"*": (w, res.optimizer.get(None))}
-        else:
-            starts = {c: (w, res.optimizer.get(c)) for c, w in res.weights.items()}
+        at, error = state, None
+        for e in range(local_epochs):
+            out = run_pass(prep, template, at, (r - 1) * local_epochs + e, batch_size, seed, shuffle)
+            if e < local_epochs - 1:
+                at = materialise(average_states(out, CLIENT), "client-states")
+                error = at.agg(F.sum("squared_error")).first()[0] if error is None else error
+        # Averaging shards by rows and then clients by rows is one average by rows.
+        merged = (average_states(out) if weighted else average_states(average_states(out, CLIENT), by_rows=False)).first()
+        if history:
+            history[-1].loss = loss(merged["squared_error"] if error is None else error)
+        state = State.from_flat(merged["state"], merged["steps"], shapes)
+        if not keep_moments:
+            state = State(state.weights)
         if on_round is not None:
-            on_round(r, {(None if c == "*" else c): s[0] for c, s in starts.items()}, history[-1] if history else None)
-        if cfg.measure_end:
-            pending.loss = _loss(res.sse_end, prep.n_rows, width)
-            pending.client_losses = {c: res.sse_end[c] / (res.n_rows[c] * width) for c in res.weights}
-    if pending is not None:
-        if track_loss and pending.loss is None:
-            ev = PassConfig(acts, 0, batch_size, False, seed, 0, False, measure_start=True)
-            res = collect_merged(merge_pass(run_pass(spark, prep, starts, ev), merge, len(prep.client_rows) == 1), n_t)
-            pending.loss = _loss(res.sse_start, prep.n_rows, width)
-            if merge is None:
-                pending.client_losses = {c: res.sse_start[c] / (res.n_rows[c] * width) for c in res.weights}
-        history.append(pending)
-    final = {(None if c == "*" else c): s[0] for c, s in starts.items()}
-    return final, history
-
-
-def _loss(sse: dict, n_rows: int, width: int) -> float | None:
-    vals = [v for v in sse.values() if v is not None]
-    if not vals or not n_rows:
-        return None
-    return float(sum(vals) / (n_rows * width))
-
+            on_round(r, state.weights, history[-1] if history else None)
+        history.append(RoundRecord(r, prep.n_rows, prep.n_clients))
+    if track_loss and history:
+        out = run_pass(prep, template, state, 0, batch_size, train=False)
+        history[-1].loss = loss(out.agg(F.sum("squared_error")).first()[0])
+    return state.weights, history
 
-def fit_autoencoder(df: DataFrame, x: str, template: Autoencoder, epochs: int, batch_size: int = 256,
-                    shuffle: bool = True, seed: int = 0, rows_per_shard: int = 16384,
-                    track_loss: bool = False, on_epoch: Callable | None = None) -> tuple[Autoencoder, list[RoundRecord]]:
-    """Train one model on the whole table (T1): one pass per epoch, Adam state carried across epochs.
-
-    With one shard this is exactly sequential mini-batch training; with K
-    shards each epoch trains K copies in parallel and averages them by rows.
-    """
-    spark = df.sparkSession
-    prep = prepare(df, x, template.widths[0], None, rows_per_shard, name="fit")
-    try:
-        if prep.single_shard and not track_loss and on_epoch is None:
-            # One shard: averaging after each epoch changes nothing, so all epochs run in one pass.
-            final, hist = train_rounds(spark, prep, template, template.weights, 1, epochs, batch_size, shuffle,
-                                       seed, merge="weighted", track_loss=False)
-        else:
-            final, hist = train_rounds(spark, prep, template, template.weights, epochs, 1, batch_size, shuffle,
-                                       seed, merge="weighted", carry_optimizer=True, track_loss=track_loss,
-                                       on_round=on_epoch)
-    finally:
-        release(prep, spark)
-    return template.with_weights(final[None]), hist
 
+def train_clients(prep: Prepared, template: Autoencoder, start: State | None, epochs: int, batch_size: int = 256,
+                  seed: int = 0) -> DataFrame:
+    """Train every client's own model; a weights table with one row per client and tensor.
 
-def client_gradient_step(df: DataFrame, x: str, client: str, model: Autoencoder, lr: float = 0.001,
-                         eps: float = 1e-7, rows_per_shard: int = 16384) -> DataFrame:
-    """Every client takes one full-batch Adam step from the same weights (T3, first step).
-
-    Each task emits the gradient *sums* of its shard; Spark sums them per
-    client, so the step uses the client's exact full-batch gradient however
-    many shards hold it.  On a first Adam step the bias-corrected moments are
-    ``g`` and ``g^2``, so each parameter moves by ``-lr * g / (|g| + eps)``.
-    Returns client_id, tensor, n_rows and the updated values.
+    ``n_rows`` are the client's rows and ``loss`` its model's mean squared error over them.
     """
-    spark = df.sparkSession
-    prep = prepare(df, x, model.widths[0], client, rows_per_shard, name="step")
-    width = prep.width
-    acts = list(model.activations)
-    bc = spark.sparkContext.broadcast([np.asarray(w) for w in model.weights])
-    schema = T.StructType([T.StructField(CLIENT, T.LongType()), T.StructField("tensor", T.IntegerType()),
-                           T.StructField("grad", T.ArrayType(T.DoubleType())), T.StructField("n_rows", T.LongType())])
-
-    def shard_gradient(key, table):
-        client_id = key[0].as_py()
-        x_ = _sorted_rows(table, width)
-        n = x_.shape[0]
-        _, g = gradients(x_, bc.value, acts)
-        scale = n * width  # gradients() averages over rows and features; undo it to get sums
-        return pa.Table.from_pydict(
-            {CLIENT: [client_id] * len(g), "tensor": list(range(len(g))),
-             "grad": [a.ravel() * scale for a in g], "n_rows": [n] * len(g)},
-            schema=pa.schema([(CLIENT, pa.int64()), ("tensor", pa.int32()), ("grad", pa.list_(pa.float64())),
-                              ("n_rows", pa.int64())]))
-
-    try:
-        grads = spark.table(prep.table).groupBy(CLIENT, SHARD).applyInArrow(shard_gradient, schema)
-        summed = grads.groupBy(CLIENT, "tensor").agg(
-            Summarizer.sum(array_to_vector("grad")).alias("_g"), F.sum("n_rows").alias("n_rows"))
-        start = spark.createDataFrame([(t, [float(v) for v in w.ravel()]) for t, w in enumerate(model.weights)],
-                                      "tensor int, w array<double>")
-        j = summed.join(F.broadcast(start), "tensor")
-        g = F.transform(vector_to_array("_g"), lambda s: s / (F.col("n_rows") * F.lit(width)).cast("double"))
-        step = F.zip_with("w", g, lambda w, gg: w - F.lit(lr) * gg / (F.abs(gg) + F.lit(eps)))
-        out = j.select(CLIENT, "tensor", "n_rows", step.alias("values"))
-        from tidewatch.sources.tables import materialise
-
-        return materialise(out)
-    finally:
-        release(prep, spark)
-
-
-def client_error_udf(df: DataFrame, models: dict, width: int, activations: list):
-    """Arrow UDF of (client_id, x): each row's reconstruction error under its own client's model."""
-    bc = df.sparkSession.sparkContext.broadcast({c: [np.asarray(w) for w in ws] for c, ws in models.items()})
-
-    @F.arrow_udf(T.DoubleType())
-    def client_error(client: pa.Array, x: pa.Array) -> pa.Array:
-        m, ok = list_to_matrix(x, width)
-        ids = client.to_numpy(zero_copy_only=False)
-        missing = client.is_null().to_numpy(zero_copy_only=False)
-        err = np.full(len(ids), np.nan)
-        by = bc.value
-        if missing.any() and None in by:
-            err[missing] = row_squared_error(m[missing], by[None], activations)
-        present = ~missing
-        if present.any():
-            keys, inverse = np.unique(ids[present].astype(np.int64), return_inverse=True)
-            rows = np.nonzero(present)[0]
-            for k, c in enumerate(keys):
-                if int(c) in by:
-                    idx = rows[inverse == k]
-                    err[idx] = row_squared_error(m[idx], by[int(c)], activations)
-        return pa.array(err, mask=~(ok & ~np.isnan(err)))
-
-    return client_error
-
-
-# --- operators built on the pass machinery ------------------------------------------------------
-
-def fresh_client_weights(template: Autoencoder, clients, seed: int) -> dict:
-    """Independently initialised (Glorot-uniform) weights per client, seeded by client."""
-    from tidewatch._nn import glorot_init
-
-    return {c: glorot_init(template.widths, np.random.default_rng([seed, _client_code(c)])) for c in clients}
-
-
-def fit_per_client(df: DataFrame, x: str, client: str, template: Autoencoder, epochs: int = 10,
-                   batch_size: int = 256, seed: int = 0, rows_per_shard: int = 16384,
-                   fresh: bool = True) -> tuple[dict, dict, dict]:
-    """Train an independent model on each client's rows; models are never merged across clients.
-
-    ``fresh`` gives every client its own seeded initial weights (else all start
-    from ``template``).  Returns (weights per client, loss per client on its own
-    rows after training, rows per client).
-    """
-    spark = df.sparkSession
-    prep = prepare(df, x, template.widths[0], client, rows_per_shard, name="per_client")
-    try:
-        starts = fresh_client_weights(template, prep.client_rows, seed) if fresh else \
-            {c: template.weights for c in prep.client_rows}
-        if prep.single_shard:
-            final, hist = train_rounds(spark, prep, template, starts, rounds=1, local_epochs=epochs,
-                                       batch_size=batch_size, seed=seed, merge=None, track_loss=True)
-        else:
-            final, hist = train_rounds(spark, prep, template, starts, rounds=epochs, local_epochs=1,
-                                       batch_size=batch_size, seed=seed, merge=None, carry_optimizer=True,
-                                       track_loss=True)
-    finally:
-        release(prep, spark)
-    return final, hist[-1].client_losses, dict(prep.client_rows)
+    for e in range(epochs):
+        start = materialise(average_states(run_pass(prep, template, start, e, batch_size, seed), CLIENT), "client-states")
+    measured = average_states(run_pass(prep, template, start, 0, batch_size, seed, train=False), CLIENT)
+    return materialise(tensor_rows(
+        measured, template, F.lit(template.model_id).alias("model_id"), CLIENT, "n_rows",
+        (F.col("squared_error") / F.col("n_rows")).alias("loss"))
+        .select("model_id", CLIENT, "tensor", "shape", "values", "n_rows", "loss"), "client-weights")
 
 
-def local_updates(df: DataFrame, x: str, client: str, model: Autoencoder, epochs: int = 1, batch_size: int = 256,
-                  seed: int = 0, rows_per_shard: int = 16384) -> DataFrame:
-    """Every client starts from the same weights, trains on its own rows and emits only weights.
+def fit_autoencoder(df: DataFrame, x: str, template: Autoencoder, epochs: int, batch_size: int = 256,
+                    shuffle: bool = True, seed: int = 0, shards: int = SHARDS, track_loss: bool = False,
+                    on_epoch: Callable | None = None) -> tuple[Autoencoder, list[RoundRecord]]:
+    """Train one model on the whole table: its shards are averaged after every epoch."""
+    with prepare(df, x, template.widths[0], None, shards, "fit") as prep:
+        weights, history = train_rounds(prep, template, template.weights, epochs, 1, batch_size, shuffle, seed,
+                                        keep_moments=True, track_loss=track_loss, on_round=on_epoch)
+    return template.with_weights(weights), history
 
-    Returns a weights table: client_id, tensor, shape, values, n_rows, loss
-    (the client model's error on its own rows after training).
-    """
-    spark = df.sparkSession
-    prep = prepare(df, x, model.widths[0], client, rows_per_shard, name="local")
-    try:
-        final, hist = train_rounds(spark, prep, model, model.weights, rounds=1, local_epochs=epochs,
-                                   batch_size=batch_size, seed=seed, merge=None, track_loss=True)
-    finally:
-        release(prep, spark)
-    return weights_table(spark, model, final, prep.client_rows, hist[-1].client_losses)
 
+def fit_per_client(df: DataFrame, x: str, client: str, template: Autoencoder, epochs: int = 10, batch_size: int = 256,
+                   seed: int = 0, shards: int = SHARDS) -> DataFrame:
+    """Train a model of its own for each client, from fresh weights; a weights table (see :func:`train_clients`)."""
+    with prepare(df, x, template.widths[0], client, shards, "per_client") as prep:
+        return train_clients(prep, template, None, epochs, batch_size, seed)
 
-def weights_table(spark, template: Autoencoder, models: dict, n_rows: dict | None = None,
-                  losses: dict | None = None) -> DataFrame:
-    """Per-client models as one weights table (one row per client and tensor)."""
-    from tidewatch.sources.models import TENSOR_SCHEMA
 
-    rows = [(template.model_id, c, t, [int(s) for s in a.shape], [float(v) for v in a.ravel()],
-             None if n_rows is None else n_rows.get(c), None if losses is None else losses.get(c))
-            for c, w in models.items() for t, a in enumerate(w)]
-    return spark.createDataFrame(rows, TENSOR_SCHEMA)
+def local_updates(df: DataFrame, x: str, client: str, model: Autoencoder, epochs: int = 1, batch_size: int = 256,
+                  seed: int = 0, shards: int = SHARDS) -> DataFrame:
+    """Every client trains from the same weights on its own rows and gives only weights (see :func:`train_clients`)."""
+    with prepare(df, x, model.widths[0], client, shards, "local") as prep:
+        return train_clients(prep, model, State(model.weights), epochs, batch_size, seed)
 
 
 def fit_federated(df: DataFrame, x: str, client: str, template: Autoencoder, rounds: int, local_epochs: int = 1,
-                  batch_size: int = 256, seed: int = 0, weighted: bool = False, start_weights=None,
+                  batch_size: int = 256, seed: int = 0, weighted: bool = False, start_weights: list | None = None,
                   first_round: int = 1, on_round: Callable | None = None,
-                  rows_per_shard: int = 16384) -> tuple[list, list[RoundRecord]]:
+                  shards: int = SHARDS) -> tuple[list, list[RoundRecord]]:
     """Federated averaging: each round every client trains from the merged weights, then they are averaged.
 
-    ``weighted`` averages by client row counts instead of plainly.  Optimizer
-    state starts afresh each round.  Returns the final merged weights and one
-    record per round (rows, clients and the merged model's loss over all rows).
+    ``weighted`` averages by client row counts instead of plainly.  The
+    optimiser starts afresh each round.
     """
-    spark = df.sparkSession
-    prep = prepare(df, x, template.widths[0], client, rows_per_shard, name="federated")
-    try:
-        final, hist = train_rounds(spark, prep, template,
-                                   template.weights if start_weights is None else start_weights,
-                                   rounds=rounds, local_epochs=local_epochs, batch_size=batch_size, seed=seed,
-                                   merge="weighted" if weighted else "mean", track_loss=True,
-                                   first_round=first_round, on_round=on_round)
-    finally:
-        release(prep, spark)
-    return final[None], hist
+    with prepare(df, x, template.widths[0], client, shards, "federated") as prep:
+        return train_rounds(prep, template, template.weights if start_weights is None else start_weights, rounds,
+                            local_epochs, batch_size, seed=seed, weighted=weighted, first_round=first_round,
+                            on_round=on_round)
 
 
 def validation_history(train: DataFrame, validation: DataFrame, x: str, template: Autoencoder, epochs: int,
                        batch_size: int = 256, seed: int = 0,
-                       rows_per_shard: int = 16384) -> tuple[Autoencoder, list[tuple[int, float, float]]]:
+                       shards: int = SHARDS) -> tuple[Autoencoder, list[tuple[int, float, float]]]:
     """Train on ``train`` and report (epoch, training loss, held-out loss) after every epoch.
 
     The held-out loss is one aggregate over ``validation`` per epoch, scored
     with the epoch's weights; ``validation`` should be a materialised table.
     """
-    from tidewatch.operators.inference import error_column
+    held_out: dict[int, float] = {}
+
+    def on_epoch(epoch: int, weights: list, _before: RoundRecord | None) -> None:
+        model = template.with_weights(weights)
+        held_out[epoch] = validation.agg(F.avg(error_column(validation, model, x))).first()[0]
+
+    model, history = fit_autoencoder(train, x, template, epochs, batch_size, True, seed, shards, True, on_epoch)
+    return model, [(h.round, h.loss, held_out.get(h.round)) for h in history]
 
-    val: dict[int, float] = {}
 
-    def on_epoch(epoch, weights, _previous):
-        m = template.with_weights(weights[None])
-        val[epoch] = validation.agg(F.avg(error_column(validation, m, x))).first()[0]
+# --- per-client steps and errors ----------------------------------------------------------------
 
-    model, hist = fit_autoencoder(train, x, template, epochs, batch_size, True, seed, rows_per_shard,
-                                  track_loss=True, on_epoch=on_epoch)
-    return model, [(h.round, h.loss, val.get(h.round)) for h in hist]
+def client_gradient_step(df: DataFrame, x: str, client: str, model: Autoencoder, lr: float = 0.001,
+                         eps: float = 1e-7, shards: int = SHARDS) -> DataFrame:
+    """Every client takes one full-batch Adam step from the same weights.
+
+    Each shard gives the *sums* of its gradients and Spark adds them up, so the
+    step uses the client's exact full-batch gradient however many shards hold
+    it.  On a first Adam step the bias-corrected moments are ``g`` and ``g^2``,
+    so each parameter moves by ``-lr * g / (|g| + eps)``.  Returns client_id,
+    tensor, n_rows and the updated values.
+    """
+    width, acts = model.widths[0], list(model.activations)
+    start = df.sparkSession.sparkContext.broadcast([np.asarray(w) for w in model.weights])
+
+    def shard_gradient(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, n = 0.0, 0
+        for rows in windows(batches, width, WINDOW_ROWS):
+            # gradients() averages over rows and features.
+            total = total + flatten(gradients(rows, start.value, acts)[1]) * (len(rows) * width)
+            n += len(rows)
+        yield pa.RecordBatch.from_pydict(
+            {CLIENT: [key[0].as_py()], "n_rows": [n], "steps": [1], "squared_error": [None], "state": [total]},
+            schema=STATE_ARROW)
+
+    sums = beside_states(deal_rows(df, x, width, client, shards).repartition(CLIENT, SHARD), None, shards) \
+        .applyInArrow(shard_gradient, STATE_SCHEMA).groupBy(CLIENT).agg(
+            F.sum("n_rows").alias("n_rows"), vector_to_array(Summarizer.sum(array_to_vector("state"))).alias("sums"))
+
+    @F.arrow_udf("array<double>")
+    def step(gradient: pa.Array, n_rows: pa.Array) -> pa.Array:
+        weights = flatten(start.value)
+        means = (np.asarray(g.values) / (n.as_py() * width) for g, n in zip(gradient, n_rows))
+        return pa.array([weights - lr * g / (np.abs(g) + eps) for g in means], pa.list_(pa.float64()))
+
+    return materialise(tensor_rows(sums.withColumn("state", step("sums", "n_rows")), model, CLIENT, "n_rows")
+                       .select(CLIENT, "tensor", "n_rows", "values"))
+
+
+def client_errors(df: DataFrame, x: str, client: str, weights: DataFrame, template: Autoencoder,
+                  shards: int = SHARDS) -> DataFrame:
+    """Each row's reconstruction error under its own client's model: client_id, error.
+
+    ``weights`` is a weights table.  Rows of clients without a model are left out.
+    """
+    width, shapes, acts = template.widths[0], [w.shape for w in template.weights], list(template.activations)
+    # A client's tensors are one model, so this list is as short as the model has layers.
+    tensors = F.sort_array(F.collect_list(F.struct("tensor", "values")))
+    flat = F.flatten(F.transform(tensors, lambda t: t["values"]))
+    states = weights.groupBy(CLIENT).agg(flat.alias("state")).withColumn("steps", F.lit(0).cast("long"))
+
+    def score(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        flat, _, batches = split_state(batches)
+        for rows in windows(batches, width, WINDOW_ROWS) if flat is not None else ():
+            error = row_squared_error(rows, unflatten(flat, shapes), acts)
+            yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()] * len(rows), pa.int64()), pa.array(error)],
+                                             names=[CLIENT, "error"])
+
+    return beside_states(deal_rows(df, x, width, client, shards), states, shards) \
+        .applyInArrow(score, "client_id long, error double")
