@@ -2,7 +2,7 @@
 
 MLlib fits with L-BFGS on a tree aggregate of per-partition gradients, so the
 rows never leave the executors; only coefficients come back to the driver.
-Settings other than ``max_iter`` are MLlib defaults: no regularisation, an
+Settings not given are MLlib defaults: no regularisation, an
 intercept, standardisation and tolerance 1e-6.
 """
 
@@ -24,9 +24,12 @@ def _with_vector(df: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def fit_logistic(df: DataFrame, features: Sequence[str], label: str, max_iter: int = 100,
-                 tol: float = 1e-6) -> LogisticRegressionModel:
-    """Fit a binomial logistic regression of ``label`` on ``features``."""
-    lr = LogisticRegression(maxIter=max_iter, regParam=0.0, elasticNetParam=0.0, fitIntercept=True,
+                 tol: float = 1e-6, strength: float = 0.0) -> LogisticRegressionModel:
+    """Fit a binomial logistic regression of ``label`` on ``features``.
+
+    ``strength`` weighs half the sum of squared coefficients of the standardised features.
+    """
+    lr = LogisticRegression(maxIter=max_iter, regParam=strength, elasticNetParam=0.0, fitIntercept=True,
                             standardization=True, tol=tol, family="binomial",
                             featuresCol=_VEC, labelCol=label)
     data = _with_vector(df, features).withColumn(label, F.col(label).cast("double"))

@@ -46,7 +46,7 @@ ship_code()
 
 CLIENT = "client_id"
 SHARD = "shard"
-SHARDS = 8  # shards per client unless the caller states another number
+SHARDS = 10  # shards per client unless the caller states another number
 WINDOW_ROWS = 16_384  # rows that a task holds and shuffles at a time
 PORTIONS = 4_096  # a repeated vector's copies are dealt out in at most so many portions
 
