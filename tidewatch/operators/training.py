@@ -111,8 +111,8 @@ def prepare(df: DataFrame, x: str, width: int, client: str | None = None, shards
     spark = df.sparkSession
     path = new_work_dir(spark, name)
     table = f"tidewatch_{name}_{path.rsplit('-', 1)[-1]}"
-    # Four buckets for each shard of a client keep most shards in tasks of their own.
-    buckets = 4 * shards if client is None else max(4 * shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # Shards are hashed to buckets: with several buckets for each of one client's shards, few share a task.
+    buckets = 4 * shards if client is None else max(shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
     buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets", "100000")))
     (deal_rows(df, x, width, client, shards).repartition(buckets, CLIENT, SHARD)
      .write.bucketBy(buckets, CLIENT, SHARD).sortBy(CLIENT, SHARD, "place").option("path", path).saveAsTable(table))
@@ -163,8 +163,10 @@ class State:
 
     @classmethod
     def from_flat(cls, flat: np.ndarray, steps: int, shapes: list[tuple]) -> State:
+        k, size = len(shapes), sum(int(np.prod(s)) for s in shapes)
+        if len(flat) == size:  # weights without moments
+            return cls(unflatten(flat, shapes))
         parts = unflatten(flat, shapes * 3)
-        k = len(shapes)
         return cls(parts[:k], parts[k:2 * k], parts[2 * k:], int(steps))
 
 
@@ -206,12 +208,12 @@ def split_state(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray | None, i
 
 
 def run_pass(prep: Prepared, template: Autoencoder, start: State | DataFrame | None, epoch: int, batch_size: int = 256,
-             seed: int = 0, shuffle: bool = True, train: bool = True) -> DataFrame:
+             seed: int = 0, shuffle: bool = True, train: bool = True, moments: bool = True) -> DataFrame:
     """One epoch over every shard; one row per shard with rows, steps, squared error at the start and new state.
 
     ``start`` is one state for all clients, a table with a state per client, or
     None for fresh weights of each client's own.  Without ``train`` the pass
-    only measures.
+    only measures.  Without ``moments`` the new states are weights alone.
     """
     width, shapes, acts = prep.width, [w.shape for w in template.weights], list(template.activations)
     widths = list(template.widths)
@@ -237,7 +239,7 @@ def run_pass(prep: Prepared, template: Autoencoder, start: State | DataFrame | N
         if n:
             yield pa.RecordBatch.from_pydict(
                 {CLIENT: [client], "n_rows": [n], "steps": [adam.t], "squared_error": [error],
-                 "state": [flatten([*weights, *adam.m, *adam.v])]}, schema=STATE_ARROW)
+                 "state": [flatten([*weights, *adam.m, *adam.v] if moments else weights)]}, schema=STATE_ARROW)
 
     return beside_states(prep.rows(), start if by_client else None, prep.shards).applyInArrow(train_shard, STATE_SCHEMA)
 
@@ -282,7 +284,8 @@ def train_rounds(prep: Prepared, template: Autoencoder, start: list, rounds: int
     for r in range(first_round, first_round + rounds):
         at, error = state, None
         for e in range(local_epochs):
-            out = run_pass(prep, template, at, (r - 1) * local_epochs + e, batch_size, seed, shuffle)
+            out = run_pass(prep, template, at, (r - 1) * local_epochs + e, batch_size, seed, shuffle,
+                           moments=keep_moments or e < local_epochs - 1)
             if e < local_epochs - 1:
                 at = materialise(average_states(out, CLIENT), "client-states")
                 error = at.agg(F.sum("squared_error")).first()[0] if error is None else error
@@ -291,13 +294,11 @@ def train_rounds(prep: Prepared, template: Autoencoder, start: list, rounds: int
         if history:
             history[-1].loss = loss(merged["squared_error"] if error is None else error)
         state = State.from_flat(merged["state"], merged["steps"], shapes)
-        if not keep_moments:
-            state = State(state.weights)
         if on_round is not None:
             on_round(r, state.weights, history[-1] if history else None)
         history.append(RoundRecord(r, prep.n_rows, prep.n_clients))
     if track_loss and history:
-        out = run_pass(prep, template, state, 0, batch_size, train=False)
+        out = run_pass(prep, template, state, 0, batch_size, train=False, moments=False)
         history[-1].loss = loss(out.agg(F.sum("squared_error")).first()[0])
     return state.weights, history
 
@@ -310,7 +311,7 @@ def train_clients(prep: Prepared, template: Autoencoder, start: State | None, ep
     """
     for e in range(epochs):
         start = materialise(average_states(run_pass(prep, template, start, e, batch_size, seed), CLIENT), "client-states")
-    measured = average_states(run_pass(prep, template, start, 0, batch_size, seed, train=False), CLIENT)
+    measured = average_states(run_pass(prep, template, start, 0, batch_size, train=False, moments=False), CLIENT)
     return materialise(tensor_rows(
         measured, template, F.lit(template.model_id).alias("model_id"), CLIENT, "n_rows",
         (F.col("squared_error") / F.col("n_rows")).alias("loss"))
