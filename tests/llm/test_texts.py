@@ -48,6 +48,15 @@ def test_boilerplate_counts_per_host_and_copies_of_a_page_count_once(spark):
     assert {i for i, kept in got.items() if not kept} == {100, 101, 102, 103, 104}
 
 
+def test_boilerplate_is_found_where_it_is_the_longest_line_of_every_page(spark):
+    notice = "This notice about cookies stands on every page and is longer than any line of its own text. " * 5
+    rows = [(i, f"{notice}\nHome\nNews number {i}", "a") for i in range(40)] + [(100, prose(3), "a")]
+    got = {r.doc_id: r for r in line_quality(spark.createDataFrame(rows, "doc_id long, text string, source string"),
+                                             max_repeat_percent=100).collect()}
+    assert [i for i, r in got.items() if r.kept] == [100]
+    assert all(got[i].boilerplate_chars == len(notice.strip()) + len("Home") for i in range(40))
+
+
 def test_tree_encoding_equals_encoding_at_once(odd_rows):
     whole, tree = TreeEncoder(read_ranks(), leaf=1 << 30), TreeEncoder(read_ranks(), leaf=7)
     for _, text, *_ in odd_rows:

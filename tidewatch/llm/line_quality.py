@@ -63,7 +63,7 @@ def line_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     A line is boilerplate when more than ``max_share`` of its host's pages and
     at least ``min_pages`` of them hold it.  Copies of a page count once: pages
-    of one host with the same longest line are one page.  A document is
+    of one host with the same lines in the same order are one page.  A document is
     rejected if it has fewer than ``min_words`` words, if repeated passages
     cover more than ``max_repeat_percent`` percent of them, or if less than
     ``min_left`` of its characters remain without boilerplate.
@@ -77,7 +77,7 @@ def line_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                        whole_text(F.col(text_col)).alias("text"))
     split = rows.select(
         "row", "id", "host", "text", words(text).alias("w"), F.split(text, "\n").alias("raw"),
-        F.filter(F.transform(F.split(F.lower(F.regexp_replace(text, r"[\x20\x09\x0B-\x0D]+", " ")), "\n"), F.trim),
+        F.filter(F.transform(F.split(F.lower(F.regexp_replace(text, r"[\x20\x09\x0B-\x0D]+", " ")), "\n"), lambda x: F.trim(x)),
                  lambda line: line != "").alias("normal"))
     hashed = split.select(
         "row", "id", "host", "text", "w", "raw",
@@ -85,12 +85,12 @@ def line_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             F.sequence(F.lit(1), F.size("w") - (WINDOW - 1)), lambda i: F.xxhash64(F.slice("w", i, WINDOW))))
         .otherwise(F.array().cast("array<bigint>")).alias("win"),
         F.transform("normal", lambda x: F.struct(F.xxhash64(x).alias("h"), F.char_length(x).alias("n"))).alias("lines"))
-    longest = F.array_max(F.transform("lines", lambda x: F.struct(x["n"], x["h"])))
+    page = F.xxhash64(F.transform("lines", lambda x: x["h"]))
     measured = materialise(hashed.select(
-        "row", "id", "host", *[e.alias(name) for name, e in text_measures(text)], longest.alias("page"), "lines"),
+        "row", "id", "host", *[e.alias(name) for name, e in text_measures(text)], page.alias("page"), "lines"),
         "line-quality")
 
-    pages = measured.groupBy("host", "page").agg(F.min_by("lines", F.struct("id", "row")).alias("lines"))
+    pages = measured.groupBy("host", "page").agg(F.min_by("lines", "row").alias("lines"))
     hosts = pages.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
     frequent = materialise(
         pages.select("host", F.explode(F.array_distinct(F.transform("lines", lambda x: x["h"]))).alias("h"))
