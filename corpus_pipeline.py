@@ -8,6 +8,7 @@ restart costs one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewatch.llm.byte_bpe import encode_documents, read_ranks
 from tidewatch.llm.columns import without_rejected
@@ -19,8 +20,10 @@ from tidewatch.sources.tables import materialise, read_table
 
 
 def keep_good_lines(_spark: SparkSession, docs: DataFrame, _data_dir: str) -> DataFrame:
-    """Drop documents that are short, repetitive or mostly their site's boilerplate."""
-    return without_rejected(docs, line_quality(docs))
+    """Drop documents that are short, repetitive or mostly boilerplate, and take boilerplate lines out of the others."""
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    judged = line_quality(docs.select(others.alias("row"), "text", "source"), id_col="row").filter("kept")
+    return judged.select(*["text" if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def drop_equal(_spark: SparkSession, docs: DataFrame, _data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tests.llm.conftest import prose
 from tests.llm.test_dedup import low
 from tidewatch.llm.backoff_lm import score_documents
@@ -48,6 +49,18 @@ def test_boilerplate_counts_per_host_and_copies_of_a_page_count_once(spark):
     assert {i for i, kept in got.items() if not kept} == {100, 101, 102, 103, 104}
 
 
+def test_boilerplate_lines_are_taken_out_of_the_texts(spark):
+    menu = ["Home and news of this host", "", "  All about  us"]
+    own = [prose(i, 10) for i in range(30)]
+    rows = [(i, "\n".join([menu[0], t, *menu[1:], ""]), "a") for i, t in enumerate(own)] + [(99, None, "a")]
+    docs = spark.createDataFrame([*rows, rows[3]], "doc_id long, text string, source string")
+    got = sorted((r.doc_id, r.text) for r in line_quality(docs).collect())
+    assert got == sorted([*((i, t + "\n\n") for i, t in enumerate(own)), (3, own[3] + "\n\n"), (99, "")])
+    kept = corpus_pipeline.keep_good_lines(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == got[:-1]
+
+
 def test_boilerplate_is_found_where_it_is_the_longest_line_of_every_page(spark):
     notice = "This notice about cookies stands on every page and is longer than any line of its own text. " * 5
     rows = [(i, f"{notice}\nHome\nNews number {i}", "a") for i in range(40)] + [(100, prose(3), "a")]

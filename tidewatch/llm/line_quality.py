@@ -6,8 +6,8 @@ hashed, the distinct pages that hold each line are counted per host, and lines
 above the host's limit are taken out.  A document with too little left is
 rejected.
 
-Everything is a DataFrame expression.  The texts are read once; what is written
-and shuffled afterwards is a hash and a length per line.
+Everything is a DataFrame expression.  What is written and counted is a hash, a
+length and a place per line; the texts are read again only to take lines out.
 """
 
 from __future__ import annotations
@@ -59,7 +59,7 @@ def text_measures(text: Column) -> list[tuple[str, Column]]:
 def line_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
                  max_share: float = 0.05, min_pages: int = 10, min_left: float = 0.2, min_words: int = 20,
                  max_repeat_percent: int = 30) -> DataFrame:
-    """Measure every document and give its verdict; one row per row of ``docs``.
+    """Measure every document, give its verdict and take out its boilerplate; one row per row of ``docs``.
 
     A line is boilerplate when more than ``max_share`` of its host's pages and
     at least ``min_pages`` of them hold it.  Copies of a page count once: pages
@@ -68,6 +68,8 @@ def line_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     cover more than ``max_repeat_percent`` percent of them, or if less than
     ``min_left`` of its characters remain without boilerplate.
 
+    ``text_col`` is returned without its boilerplate lines; the other lines are unchanged.
+
     Null and empty texts have no words and are rejected.  Documents without a
     host form one host.  Repeated rows each get their own verdict.
     """
@@ -75,37 +77,45 @@ def line_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
                        F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"),
                        whole_text(F.col(text_col)).alias("text"))
+    # Rows that agree in all three have the same result, so these keys bring it back to its text.
+    keys = [F.xxhash64("id", "host", "text").alias("key"), F.hash("text", "host", "id").alias("key2")]
     split = rows.select(
         "row", "id", "host", "text", words(text).alias("w"), F.split(text, "\n").alias("raw"),
-        F.filter(F.transform(F.split(F.lower(F.regexp_replace(text, r"[\x20\x09\x0B-\x0D]+", " ")), "\n"), lambda x: F.trim(x)),
-                 lambda line: line != "").alias("normal"))
+        F.transform(F.split(F.lower(F.regexp_replace(text, r"[\x20\x09\x0B-\x0D]+", " ")), "\n"),
+                    lambda x: F.trim(x)).alias("normal"))
     hashed = split.select(
         "row", "id", "host", "text", "w", "raw",
         F.when(F.size("w") >= WINDOW, F.transform(
             F.sequence(F.lit(1), F.size("w") - (WINDOW - 1)), lambda i: F.xxhash64(F.slice("w", i, WINDOW))))
         .otherwise(F.array().cast("array<bigint>")).alias("win"),
-        F.transform("normal", lambda x: F.struct(F.xxhash64(x).alias("h"), F.char_length(x).alias("n"))).alias("lines"))
+        F.filter(F.transform("normal", lambda x, i: F.struct(
+            F.xxhash64(x).alias("h"), F.char_length(x).alias("n"), i.alias("at"))), lambda x: x["n"] > 0).alias("lines"))
     page = F.xxhash64(F.transform("lines", lambda x: x["h"]))
     measured = materialise(hashed.select(
-        "row", "id", "host", *[e.alias(name) for name, e in text_measures(text)], page.alias("page"), "lines"),
+        "row", *keys, "host", *[e.alias(name) for name, e in text_measures(text)], page.alias("page"), "lines"),
         "line-quality")
 
-    pages = measured.groupBy("host", "page").agg(F.min_by("lines", "row").alias("lines"))
+    pages = measured.groupBy("host", "page").agg(F.min_by(F.transform("lines", lambda x: x["h"]), "row").alias("lines"))
     hosts = pages.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
     frequent = materialise(
-        pages.select("host", F.explode(F.array_distinct(F.transform("lines", lambda x: x["h"]))).alias("h"))
+        pages.select("host", F.explode(F.array_distinct("lines")).alias("h"))
         .groupBy("host", "h").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_pages)
         .join(hosts, "host").filter(F.col("n") > F.col("pages") * F.lit(max_share)).select("host", "h"), "boilerplate")
     removed = (measured.select("row", "host", F.explode("lines").alias("line"))
-               .select("row", "host", F.col("line.h").alias("h"), F.col("line.n").alias("n"))
-               .join(frequent, ["host", "h"]).groupBy("row").agg(F.sum("n").alias("boilerplate_chars")))
+               .select("row", "host", F.col("line.h").alias("h"), F.col("line.n").alias("n"), F.col("line.at").alias("at"))
+               .join(frequent, ["host", "h"]).groupBy("row")
+               .agg(F.sum("n").alias("boilerplate_chars"), F.collect_list("at").alias("places")))
 
     chars = F.aggregate("lines", F.lit(0).cast("long"), lambda total, x: total + x["n"])
     failed = (F.col("n_words") < min_words) | \
         (F.col("n_repeat_words") * 100 > F.col("n_words") * F.lit(max_repeat_percent))
     taken = F.coalesce(F.col("boilerplate_chars"), F.lit(0).cast("long"))
-    return (measured.withColumn("line_chars", chars).drop("lines", "page", "host").join(removed, "row", "left")
-            .select(F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                    failed.alias("base_failed"),
-                    (~failed & (F.col("line_chars") - taken >= F.col("line_chars") * F.lit(min_left))).alias("kept"),
-                    taken.alias("boilerplate_chars"), "line_chars"))
+    judged = (measured.withColumn("line_chars", chars).drop("lines", "page", "host").join(removed, "row", "left")
+              .select("key", "key2", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                      failed.alias("base_failed"),
+                      (~failed & (F.col("line_chars") - taken >= F.col("line_chars") * F.lit(min_left))).alias("kept"),
+                      taken.alias("boilerplate_chars"), "line_chars", "places").dropDuplicates(["key", "key2"]))
+    left = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("places", i)), "\n")
+    return rows.select("id", "text", *keys).join(judged, ["key", "key2"], "left").select(
+        F.col("id").alias(id_col), *[c for c in judged.columns if c not in ("key", "key2", "places")],
+        F.when(F.col("places").isNull(), F.col("text")).otherwise(left).alias(text_col))
