@@ -28,13 +28,13 @@ def keep_good_lines(_spark: SparkSession, docs: DataFrame, _data_dir: str) -> Da
 
 def drop_equal(_spark: SparkSession, docs: DataFrame, _data_dir: str) -> DataFrame:
     """Of documents that are equal but for white space, keep the longest."""
-    return without_rejected(docs, exact_groups(docs))
+    return without_rejected(docs, lambda texts: exact_groups(texts, "key"))
 
 
 def drop_near(_spark: SparkSession, docs: DataFrame, _data_dir: str) -> DataFrame:
     """Of each group of near duplicates, keep the document with the smallest id."""
-    groups = near_duplicates(docs)
-    return without_rejected(docs, groups.withColumn("kept", groups["doc_id"].eqNullSafe(groups["component_id"])))
+    return without_rejected(docs, lambda texts: near_duplicates(texts, "key").withColumn(
+        "kept", F.col("key") == F.col("component_id")))
 
 
 def mix(_spark: SparkSession, docs: DataFrame, _data_dir: str) -> DataFrame:

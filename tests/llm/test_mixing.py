@@ -3,6 +3,7 @@ from __future__ import annotations
 from collections import Counter
 
 import corpus_pipeline
+from tests.llm.conftest import prose
 from tests.llm.test_dedup import low
 from tidewatch.llm.mixing import REST, cycle, mix_sources, phases, tempered_parts
 
@@ -55,12 +56,20 @@ def test_stages_keep_columns_and_remove_copies(spark, odd_docs, odd_rows, data_r
         assert docs.columns == odd_docs.columns, name
     left = Counter(r.doc_id for r in docs.collect())
     assert left[0] + left[12] + left[13] + left[14] == 1  # copies of one text
+    assert left[1] == 1  # one copy of the repeated row
     assert left[None] and not left[5]  # equal texts of equal length: the row without an id sorts first
     assert all(left[i] for i in range(2, 12) if i != 5) and not left[16] and not left[17]
     tokens = corpus_pipeline.STAGES[-1][1](spark, docs, "")
     assert tokens.count() == sum(left.values())
 
 
+def test_each_deduplication_stage_leaves_one_of_repeated_rows_and_of_rows_without_an_id(spark):
+    rows = [(1, prose(1)), (1, prose(1)), (2, prose(2)), (None, prose(3)), (None, prose(3)), (4, prose(3))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for stage in (corpus_pipeline.drop_equal, corpus_pipeline.drop_near):
+        assert Counter(r.doc_id for r in stage(spark, docs, "").collect()) == {1: 1, 2: 1, None: 1}
+
+
 def test_pipeline_runs_on_the_document_table(spark, sf0001):
     result = corpus_pipeline.run(spark, sf0001)
     documents = spark.read.parquet(f"{sf0001}/documents.parquet").count()

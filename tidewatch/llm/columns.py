@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewatch.sources.tables import materialise
+
 # ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = r"[\x20\x09-\x0D]+"
 NOT_SPACE = r"[^\x20\x09-\x0D]"
@@ -25,10 +29,17 @@ def id_share(id_col: Column, parts: int) -> Column:
     return F.crc32(F.coalesce(id_col.cast("string"), F.lit("")).cast("binary")) % F.lit(parts)
 
 
-def without_rejected(docs: DataFrame, verdicts: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``docs`` less every id whose verdicts are all false, with its own columns in their order.
+def without_rejected(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], id_col: str = "doc_id",
+                     text_col: str = "text") -> DataFrame:
+    """``docs`` less the rows that ``judge`` does not keep, with its own columns in their order.
 
-    Rows that share an id stay or go together, and rows without an id stay.
+    ``judge`` gets the columns ``key`` and ``text`` and returns ``key`` and ``kept``.  A key is the row's
+    id and a number, so it orders rows by id and still tells repeated rows and rows without an id apart.
     """
-    rejected = verdicts.groupBy(id_col).agg(F.max("kept").alias("kept")).filter(~F.col("kept")).select(id_col)
-    return docs.join(rejected, id_col, "left_anti").select(*[f"`{c}`" for c in docs.columns])
+    # Written once: the numbers must not change between the judgement and the filter.
+    keyed = materialise(docs.select(
+        F.struct(F.col(f"`{id_col}`").alias("id"), F.monotonically_increasing_id().alias("n")).alias("key"),
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")), "keyed-rows")
+    verdicts = judge(keyed.select("key", F.col("row")[text_col].alias("text")))
+    rejected = verdicts.filter(~F.col("kept")).select(F.col("key.n").alias("n"))
+    return keyed.select(F.col("key.n").alias("n"), "row").join(rejected, "n", "left_anti").select("row.*")
