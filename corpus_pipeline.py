@@ -16,7 +16,7 @@ from tidewatch.llm.content_sort import exact_groups
 from tidewatch.llm.line_quality import line_quality
 from tidewatch.llm.mixing import mix_sources, tempered_parts
 from tidewatch.llm.simhash import near_duplicates
-from tidewatch.sources.tables import materialise, read_table
+from tidewatch.sources.tables import in_stored_order, materialise, read_table
 
 
 def keep_good_lines(_spark: SparkSession, docs: DataFrame, _data_dir: str) -> DataFrame:
@@ -44,8 +44,13 @@ def mix(_spark: SparkSession, docs: DataFrame, _data_dir: str) -> DataFrame:
 
 
 def tokenize(_spark: SparkSession, docs: DataFrame, _data_dir: str) -> DataFrame:
-    """Turn every text into token ids."""
-    return encode_documents(docs, read_ranks())
+    """Turn every text into token ids; ``position`` counts the documents in the order in which they were stored."""
+    rows, files = in_stored_order(docs)
+    keyed = rows.select(F.struct(F.col("row.doc_id").alias("id"), "file", "row_index").alias("key"), "row.text")
+    tokens = encode_documents(keyed, read_ranks(), "key")
+    return tokens.join(F.broadcast(files), F.col("key.file") == F.col("file")).select(
+        F.col("key.id").alias("doc_id"), (F.col("start") + F.col("key.row_index")).alias("position"),
+        *[c for c in tokens.columns if c != "key"])
 
 
 STAGES = [

@@ -70,6 +70,16 @@ def test_each_deduplication_stage_leaves_one_of_repeated_rows_and_of_rows_withou
         assert Counter(r.doc_id for r in stage(spark, docs, "").collect()) == {1: 1, 2: 1, None: 1}
 
 
+def test_tokens_keep_the_order_of_the_mixed_stream_over_several_files(spark, tmp_path):
+    rows = [(i, "word " * (1 + i * i % 4001)) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(7, "doc_id")
+    docs.sortWithinPartitions("doc_id").write.option("maxRecordsPerFile", 50).parquet(f"{tmp_path}/mixed")
+    stored = spark.read.parquet(f"{tmp_path}/mixed")
+    assert len(stored.inputFiles()) > 7
+    got = corpus_pipeline.tokenize(spark, stored, "").select("position", "doc_id").collect()
+    assert sorted(map(tuple, got)) == [(i, i) for i in range(600)]
+
+
 def test_pipeline_runs_on_the_document_table(spark, sf0001):
     result = corpus_pipeline.run(spark, sf0001)
     documents = spark.read.parquet(f"{sf0001}/documents.parquet").count()
