@@ -5,7 +5,7 @@ from collections import Counter
 import corpus_pipeline
 from tests.llm.conftest import prose
 from tests.llm.test_dedup import low
-from tidewatch.llm.mixing import REST, cycle, mix_sources, phases, tempered_parts
+from tidewatch.llm.mixing import REST, cycle, mix_sources, phases, pool_order, tempered_parts
 
 
 def test_every_prefix_of_a_cycle_is_less_than_one_block_off():
@@ -41,6 +41,29 @@ def test_mixed_stream_follows_the_weights_and_keeps_all_rows(spark):
         assert abs(small - n / 3) < 10
 
 
+def test_every_prefix_of_a_pool_is_less_than_one_block_off():
+    for weights in ([1] * 50, [60, 30, *[1] * 40], list(range(1, 40))):
+        blocks, total = 20, sum(weights)
+        order = pool_order([(str(i), blocks * w, w) for i, w in enumerate(weights)])
+        done = Counter()
+        for t, (name, block) in enumerate(order, 1):
+            assert block == done[name]
+            done[name] += 1
+            assert all(abs(done[str(i)] - t * w / total) < 1 + 1e-6 for i, w in enumerate(weights))
+        assert done == {str(i): blocks * w for i, w in enumerate(weights)}
+
+
+def test_small_sources_get_the_share_of_their_own_size(spark):
+    rows = [(i, f"s{i % 150}") for i in range(3000)] + [(9000 + i, "large") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string")
+    parts = tempered_parts(docs, named=10)
+    assert len(parts) == 11 and abs(parts[REST] / parts["s0"] - 141) < 15
+    placed = mix_sources(docs, parts, block_rows=1).orderBy("slot", "slot_row").select("row.*").collect()
+    assert sorted(map(tuple, placed)) == sorted(rows)
+    early = Counter(r.source for r in placed[:1500])
+    assert all(7 <= early[f"s{i}"] <= 11 for i in range(150))
+
+
 def test_odd_rows_and_pooled_sources(odd_docs, odd_rows, no_docs):
     parts = tempered_parts(odd_docs, named=1)
     assert set(parts) == {"host0", REST} or set(parts) == {"host1", REST}
