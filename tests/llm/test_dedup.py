@@ -144,6 +144,21 @@ def test_passage_inside_longer_sentences_is_cut_where_its_clauses_line_up(spark)
         assert prose(i, 3) in got[i].text and prose(9 + i, 3) in got[i].text
 
 
+def test_passages_without_punctuation_or_spaces_are_cut(spark):
+    rng = random.Random(4)
+    plain = lambda n: " ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(n))
+    # Made-up text: letters in random order.
+    chinese = lambda n: "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(n))
+    passage, letters = plain(55), chinese(120)
+    rows = [(i, f"{plain(30)} {passage} {plain(30)}") for i in range(2)]
+    rows += [(i, chinese(60) + letters + chinese(60)) for i in (2, 3)] + [(i, letters + "。" + letters[::-1]) for i in (4, 5)]
+    got = {r.doc_id: r.text for r in remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[0] == rows[0][1] and got[2] == rows[2][1]
+    assert 60 <= len(got[1].split()) < 85 and rows[1][1].startswith(got[1][:150])
+    assert 120 <= len(got[3]) < 160
+    assert got[5] == ""
+
+
 def test_repeated_spans_match_a_dictionary_of_runs(odd_docs, odd_rows):
     run, least = 3, 15
     first, documents = {}, sorted({(low(i), t or "") for i, t, *_ in odd_rows})

@@ -8,6 +8,8 @@ sentences that any later copy of a run covers are cut.
 from __future__ import annotations
 
 import re
+import zlib
+from functools import lru_cache
 
 import pyarrow as pa
 import xxhash
@@ -16,17 +18,54 @@ from pyspark.sql import functions as F
 
 from tidewatch.llm.columns import whole_text
 
-SENTENCE_END = re.compile(r"[.!?,;:]+\s+|\n\s*")
+SENTENCE_END = re.compile(r"[.!?,;:]+\s+|\n\s*|[。！？，；：、]+\s*")
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese: scripts that put no spaces between words.
+NO_SPACES = (r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF"
+             r"\U00020000-\U0003FFFF")
+LETTER = re.compile(f"[{NO_SPACES}]")
+UNIT = re.compile(rf"[{NO_SPACES}]\s*|[^\s{NO_SPACES}]+\s*")
+LONG = 12  # words, or letters of scripts without spaces
+
+
+@lru_cache(maxsize=1 << 16)
+def unit_hash(unit: str) -> int:
+    return zlib.crc32(unit.strip().lower().encode())
+
+
+def inner_ends(text: str, start: int, end: int) -> list[int]:
+    """Places to cut a long piece: after each word whose hash is the least among its two neighbours on either side.
+
+    They depend on the words around them alone, so copies are cut alike wherever they stand.
+    """
+    if end - start <= LONG:
+        return []
+    units = [(m.end(), unit_hash(m.group())) for m in UNIT.finditer(text, start, end)]
+    if len(units) <= LONG:
+        return []
+    h = [x for _, x in units]
+    return [units[i][0] for i in range(2, len(h) - 2) if h[i] <= h[i - 1] and h[i] <= h[i + 1]
+            and h[i] <= h[i - 2] and h[i] <= h[i + 2]]
+
+
+def word_count(piece: str) -> int:
+    """Words of a piece; two letters of a script without spaces count as one."""
+    if piece.isascii() or not (letters := len(LETTER.findall(piece))):
+        return len(piece.split())
+    return len(LETTER.sub(" ", piece).split()) + (letters + 1) // 2
 
 
 def sentences(text: str) -> list[str]:
     """The text cut after each sentence, clause or line; joined, the pieces are the text.
 
     A copied passage often starts and ends inside a sentence.  Clauses let it
-    line up with its source soon after.
+    line up with its source soon after, and long pieces are cut by their content.
     """
     ends = [m.end() for m in SENTENCE_END.finditer(text)]
-    cuts = [0, *(e for e in ends if e < len(text)), len(text)]
+    outer = [0, *(e for e in ends if e < len(text)), len(text)]
+    cuts = [0]
+    for a, b in zip(outer, outer[1:]):
+        cuts += inner_ends(text, a, b)
+        cuts.append(b)
     return [text[a:b] for a, b in zip(cuts, cuts[1:]) if a < b]
 
 
@@ -49,16 +88,16 @@ def run_ends(sizes: list[int], run: int, min_words: int) -> list[int]:
 
 def span_hashes(text: str, run: int, min_words: int) -> list[int]:
     """A hash for each run of sentences, by its first one; case and white space do not matter."""
-    split = [s.lower().split() for s in sentences(text)]
-    plain = [" ".join(s) for s in split]
+    pieces = sentences(text)
+    plain = [" ".join(s.lower().split()) for s in pieces]
     return [xxhash.xxh3_64_intdigest(" ".join(plain[i:end])) - (1 << 63)
-            for i, end in enumerate(run_ends([len(s) for s in split], run, min_words))]
+            for i, end in enumerate(run_ends([word_count(s) for s in pieces], run, min_words))]
 
 
 def cut_sentences(text: str, starts: list[int], run: int, min_words: int) -> tuple[str, int]:
     """The text without the sentences of the runs that begin at ``starts``, and how many those are."""
     pieces = sentences(text)
-    ends = run_ends([len(s.split()) for s in pieces], run, min_words)
+    ends = run_ends([word_count(s) for s in pieces], run, min_words)
     covered = {i for s in starts for i in range(s, ends[s])}
     left = [p for i, p in enumerate(pieces) if i not in covered]
     return "".join(left), len(pieces) - len(left)
