@@ -10,12 +10,15 @@ from tidewatch.llm.byte_bpe import encode_documents, read_ranks
 from tidewatch.llm.byte_cnn import identify_languages, train_language_model
 from tidewatch.llm.columns import id_share
 from tidewatch.llm.content_sort import exact_groups
+from tidewatch.llm.license_notices import NOTICES
+from tidewatch.llm.license_scan import scan_licenses
 from tidewatch.llm.line_quality import line_quality
 from tidewatch.llm.mixing import mix_sources, tempered_parts
 from tidewatch.llm.sentence_spans import remove_repeated_spans
 from tidewatch.llm.simhash import near_duplicates
 from tidewatch.llm.url_rules import judge_urls
 from tidewatch.llm.warc import archive_round_trip
+from tidewatch.llm.whitening import whiten, whole_vector
 from tidewatch.sources.tables import read_table
 
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow",
@@ -23,6 +26,8 @@ URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "b
 # Where no rule speaks: programs, disk images and log-in pages hold no text worth keeping.
 URL_PATTERNS = {"*/*.exe": "block", "*/*.iso": "block", "*/*.apk": "block", "*/login": "block", "*/wp-admin/": "block"}
 
+LICENSE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to web archives, read them back in chunks and list the records."""
@@ -76,3 +81,21 @@ def tokenize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its URL."""
     return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES, URL_PATTERNS)
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Project all embeddings on their 32 leading components, each with unit variance."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", whole_vector(F.col("embedding")).alias("x"))
+    return whiten(vectors, vector_col="x").withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def scan_document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the licenses that all documents name, by set phrases and by whole notices."""
+    found = scan_licenses(read_table(spark, data_dir, "documents"), NOTICES, LICENSE_PHRASES)
+    listed = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.start").alias("first_word"), F.array_max("phrases.start").alias("last_word"),
+        listed(F.col("phrases.label")).alias("base_labels"),
+        listed(F.concat("phrases.label", "notices.label")).alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.score"), F.lit(0.0))).alias("score"))
