@@ -164,3 +164,27 @@ def test_client_gradient_step_is_exact(spark, shards):
         _, g = _nn.gradients(x[np.arange(len(x)) % 4 == c], MODEL.weights, MODEL.activations)
         for t, (w, gt) in enumerate(zip(MODEL.weights, g)):
             assert np.allclose(out[(c, t)], (w - 0.001 * gt / (np.abs(gt) + 1e-7)).ravel(), atol=1e-11)
+
+
+def test_rows_stay_in_their_buckets_when_clients_train_alone(spark):
+    """Three clients, one of them null: from the second epoch on, only states are sent."""
+    table = frame(spark, vectors(200), [[None, 1, 2][i % 3] for i in range(200)])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # states may be too large to broadcast
+    try:
+        with tr.prepare(table, "x", D, "client", 3) as prep:
+            states = tr.materialise(tr.average_states(tr.run_pass(prep, MODEL, None, 0), "client_id"))
+            after = tr.run_pass(prep, MODEL, states, 1)
+            lines = after._jdf.queryExecution().executedPlan().toString().split("\n")
+            depth = lambda line: len(line) - len(line.lstrip(" :+-*"))
+            scan = next(i for i, line in enumerate(lines) if prep.table in line)
+            above, least = [], depth(lines[scan])
+            for line in reversed(lines[:scan]):
+                if depth(line) < least:
+                    above, least = [*above, line], depth(line)
+            assert not [line for line in above if "Exchange" in line]
+            trained = {r["client_id"]: r for r in tr.average_states(after, "client_id").collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert {c: r["n_rows"] for c, r in trained.items()} == {None: 67, 1: 67, 2: 66}
+    assert all(r["steps"] == 2 for r in trained.values())

@@ -133,9 +133,67 @@ def conv1d_same(x: np.ndarray, kernel: np.ndarray, bias: np.ndarray) -> np.ndarr
     n, length, _ = x.shape
     width = kernel.shape[0]
     left = (width - 1) // 2
-    pad = np.zeros((n, length + width - 1, x.shape[2]))
+    pad = np.zeros((n, length + width - 1, x.shape[2]), dtype=x.dtype)
     pad[:, left:left + length, :] = x
-    out = np.zeros((n, length, kernel.shape[2]))
+    out = np.zeros((n, length, kernel.shape[2]), dtype=x.dtype)
     for j in range(width):
         out += pad[:, j:j + length, :] @ kernel[j]
     return out + bias
+
+
+def conv1d_same_gradients(x: np.ndarray, kernel: np.ndarray, g: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Gradients of :func:`conv1d_same` for its input, kernel and bias, given the gradient ``g`` of its output."""
+    n, length, _ = x.shape
+    width = kernel.shape[0]
+    left = (width - 1) // 2
+    pad = np.zeros((n, length + width - 1, x.shape[2]), dtype=x.dtype)
+    pad[:, left:left + length, :] = x
+    d_pad, d_kernel = np.zeros_like(pad), np.empty_like(kernel)
+    flat = g.reshape(n * length, -1)
+    for j in range(width):
+        d_kernel[j] = pad[:, j:j + length, :].reshape(n * length, -1).T @ flat
+        d_pad[:, j:j + length, :] += g @ kernel[j].T
+    return d_pad[:, left:left + length, :], d_kernel, flat.sum(axis=0)
+
+
+# The trace network: three convolutions side by side, one over their joined outputs, then three dense layers.
+CNN_WIDTHS = (1, 3, 5, 7)
+CNN_FILTERS = 64
+CNN_DENSE = (256, 128)
+
+
+def cnn_shapes(length: int, classes: int) -> list[tuple[int, ...]]:
+    """Tensor shapes of the trace network in layer order, kernel before bias."""
+    f = CNN_FILTERS
+    kernels = [(w, 1, f) for w in CNN_WIDTHS[:3]] + [(CNN_WIDTHS[3], 3 * f, f)]
+    sizes = (length * f, *CNN_DENSE, classes)
+    kernels += list(zip(sizes, sizes[1:]))
+    return [shape for k in kernels for shape in (k, k[-1:])]
+
+
+def cnn_layers(x: np.ndarray, w: list[np.ndarray]) -> list[np.ndarray]:
+    """Outputs of the trace network for rows of steps: joined branches, last convolution, dense layers, probabilities."""
+    rows = x[:, :, None]
+    joined = np.concatenate([activate("relu", conv1d_same(rows, w[2 * i], w[2 * i + 1])) for i in range(3)], axis=2)
+    out = [joined, activate("relu", conv1d_same(joined, w[6], w[7])).reshape(len(x), -1)]
+    for k in (8, 10):
+        out.append(activate("relu", out[-1] @ w[k] + w[k + 1]))
+    return [*out, activate("softmax", out[-1] @ w[12] + w[13])]
+
+
+def cnn_gradients(x: np.ndarray, labels: np.ndarray, w: list[np.ndarray]) -> tuple[float, list[np.ndarray]]:
+    """Summed cross-entropy of the rows and its gradient for every tensor."""
+    joined, conv, first, second, probabilities = cnn_layers(x, w)
+    rows = np.arange(len(x))
+    loss = -float(np.log(np.maximum(probabilities[rows, labels], np.finfo(w[0].dtype).tiny)).sum())
+    g = probabilities.copy()
+    g[rows, labels] -= 1
+    grads: list[np.ndarray] = [None] * len(w)  # type: ignore[list-item]
+    for k, below in ((12, second), (10, first), (8, conv)):
+        grads[k], grads[k + 1] = below.T @ g, g.sum(axis=0)
+        g = (g @ w[k].T) * (below > 0)
+    g, grads[6], grads[7] = conv1d_same_gradients(joined, w[6], g.reshape(len(x), x.shape[1], -1))
+    g = g * (joined > 0)
+    for i, part in enumerate(np.split(g, 3, axis=2)):
+        _, grads[2 * i], grads[2 * i + 1] = conv1d_same_gradients(x[:, :, None], w[2 * i], part)
+    return loss, grads

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewatch import ship_code
-from tidewatch._nn import activate, conv1d_same, forward, row_squared_error
+from tidewatch._nn import cnn_layers, cnn_shapes, forward, row_squared_error
 from tidewatch.sources.models import Autoencoder
 
 ship_code()
@@ -142,13 +142,7 @@ def cnn_udf(df: DataFrame, weights: list[np.ndarray], length: int = 64, sub_batc
         m, ok = list_to_matrix(x, length)
         probs = np.zeros((m.shape[0], n_out))
         for s in range(0, m.shape[0], sub_batch):
-            xb = m[s:s + sub_batch][:, :, None]
-            branches = [activate("relu", conv1d_same(xb, w[2 * i], w[2 * i + 1])) for i in range(3)]
-            h = activate("relu", conv1d_same(np.concatenate(branches, axis=2), w[6], w[7]))
-            h = h.reshape(h.shape[0], -1)
-            h = activate("relu", h @ w[8] + w[9])
-            h = activate("relu", h @ w[10] + w[11])
-            probs[s:s + sub_batch] = activate("softmax", h @ w[12] + w[13])
+            probs[s:s + sub_batch] = cnn_layers(m[s:s + sub_batch], w)[-1]
         cls = probs.argmax(axis=1).astype(np.int32)
         return pa.StructArray.from_arrays(
             [matrix_to_list(probs, ok), pa.array(cls, mask=~ok)],
@@ -159,10 +153,8 @@ def cnn_udf(df: DataFrame, weights: list[np.ndarray], length: int = 64, sub_batc
 
 def cnn_stand_in_weights(length: int = 64, classes: int = 12) -> list[np.ndarray]:
     """Deterministic stand-in weights: element p of tensor t is ((31p + 17t) mod 19 - 9) / 50."""
-    shapes = [(1, 1, 64), (64,), (3, 1, 64), (64,), (5, 1, 64), (64,), (7, 192, 64), (64,),
-              (length * 64, 256), (256,), (256, 128), (128,), (128, classes), (classes,)]
     out = []
-    for t, shape in enumerate(shapes):
+    for t, shape in enumerate(cnn_shapes(length, classes)):
         p = np.arange(int(np.prod(shape)), dtype=np.int64)
         out.append((((31 * p + 17 * t) % 19) - 9).astype(np.float64).reshape(shape) / 50.0)
     return out

@@ -13,7 +13,8 @@ How a training run is laid out
    federated training, the clients (plainly or by rows).
 
 One merged model is broadcast to the next pass.  Models of single clients stay
-in a table; each shard finds its own ahead of its rows.
+in a table, which a pass joins to the first row of each shard.  Only the models
+move for that: the rows stay in their buckets from one epoch to the next.
 
 More shards use more cores and average more copies of the model, each trained
 on fewer rows, so a run is repeatable only with the same ``shards``.  Rows are
@@ -25,15 +26,17 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tidewatch import ship_code
 from tidewatch._nn import Adam, glorot_init, gradients, row_squared_error, train_epochs
@@ -46,6 +49,7 @@ ship_code()
 
 CLIENT = "client_id"
 SHARD = "shard"
+UNIT = "unit"  # the client as text, empty for null, so that tables can be joined on it
 SHARDS = 10  # shards per client unless the caller states another number
 WINDOW_ROWS = 16_384  # rows that a task holds and shuffles at a time
 PORTIONS = 4_096  # a repeated vector's copies are dealt out in at most so many portions
@@ -57,6 +61,10 @@ STATE_ARROW = pa.schema([(CLIENT, pa.int64()), ("n_rows", pa.int64()), ("steps",
 
 # --- rows ---------------------------------------------------------------------------------------
 
+def unit_name(client: str) -> Column:
+    return F.coalesce(F.col(client).cast("string"), F.lit(""))
+
+
 def deal_rows(df: DataFrame, x: str, width: int, client: str | None = None, shards: int = SHARDS) -> DataFrame:
     """Training rows dealt over ``shards`` shards per client: client_id, shard, place, copies, x.
 
@@ -93,6 +101,14 @@ class Prepared:
     shards: int
     n_rows: int
     n_clients: int
+    sent: list = field(default_factory=list)
+
+    def send(self, value: object) -> Broadcast:
+        """Broadcast what the next pass needs; executors let go of what earlier passes had."""
+        for old in self.sent:
+            old.unpersist()
+        self.sent = [self.spark.sparkContext.broadcast(value)]
+        return self.sent[0]
 
     def rows(self) -> DataFrame:
         return self.spark.table(self.table)
@@ -114,8 +130,10 @@ def prepare(df: DataFrame, x: str, width: int, client: str | None = None, shards
     # Shards are hashed to buckets: with several buckets for each of one client's shards, few share a task.
     buckets = 4 * shards if client is None else max(shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
     buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets", "100000")))
-    (deal_rows(df, x, width, client, shards).repartition(buckets, CLIENT, SHARD)
-     .write.bucketBy(buckets, CLIENT, SHARD).sortBy(CLIENT, SHARD, "place").option("path", path).saveAsTable(table))
+    dealt = deal_rows(df, x, width, client, shards).withColumn(UNIT, unit_name(CLIENT)).repartition(buckets, UNIT, SHARD)
+    first = F.row_number().over(Window.partitionBy(UNIT, SHARD).orderBy("place")) == 1
+    (dealt.withColumn("first", first).write.bucketBy(buckets, UNIT, SHARD).sortBy(UNIT, SHARD, "place")
+     .option("path", path).saveAsTable(table))
     per_client = spark.table(table).groupBy(CLIENT).agg(F.sum("copies").alias("n"))
     n_rows, n_clients = per_client.agg(F.sum("n"), F.count(F.lit(1))).first()
     return Prepared(spark, table, width, shards, int(n_rows or 0), int(n_clients))
@@ -198,6 +216,19 @@ def beside_states(rows: DataFrame, states: DataFrame | None, shards: int):
             .sortWithinPartitions(*order).groupBy(CLIENT, SHARD))
 
 
+def with_states(prep: Prepared, states: DataFrame | None):
+    """The table's rows grouped by client and shard, in order; a client's state, if there are any, is in each first row.
+
+    The join uses the table's buckets, so it sends states to the rows and no row elsewhere.
+    """
+    rows = prep.rows()
+    if states is not None:
+        sent = states.select(unit_name(CLIENT).alias("to"), F.explode(F.sequence(F.lit(0), F.lit(prep.shards - 1)))
+                             .alias("to_shard"), "steps", "state")
+        rows = rows.join(sent, (F.col(UNIT) == F.col("to")) & (F.col(SHARD) == F.col("to_shard")) & F.col("first"), "left")
+    return rows.sortWithinPartitions(UNIT, SHARD, F.desc("first"), "place").groupBy(UNIT, SHARD)
+
+
 def split_state(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray | None, int, Iterator[pa.RecordBatch]]:
     """The flat state that leads a shard (None if its client has none), its steps, and the rows after it."""
     first = next(batches)
@@ -218,14 +249,15 @@ def run_pass(prep: Prepared, template: Autoencoder, start: State | DataFrame | N
     width, shapes, acts = prep.width, [w.shape for w in template.weights], list(template.activations)
     widths = list(template.widths)
     by_client = isinstance(start, DataFrame)
-    shared = None if by_client else prep.spark.sparkContext.broadcast(start)
+    shared = None if by_client else prep.send(start)
     size = batch_size * max(1, WINDOW_ROWS // batch_size)
 
     def train_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        client, shard = key[0].as_py(), key[1].as_py()
+        client, shard = int(key[0].as_py()) if key[0].as_py() else None, key[1].as_py()
         if by_client:
-            flat, steps, batches = split_state(batches)
-            state = State.from_flat(flat, steps, shapes)
+            ahead = next(batches)
+            batches = chain([ahead], batches)
+            state = State.from_flat(ahead.column("state")[0].values.to_numpy(), ahead.column("steps")[0].as_py(), shapes)
         else:
             state = shared.value or State(glorot_init(widths, np.random.default_rng([seed, client_seed(client)])))
         adam = Adam(state.weights, state.m, state.v, state.steps)
@@ -241,7 +273,7 @@ def run_pass(prep: Prepared, template: Autoencoder, start: State | DataFrame | N
                 {CLIENT: [client], "n_rows": [n], "steps": [adam.t], "squared_error": [error],
                  "state": [flatten([*weights, *adam.m, *adam.v] if moments else weights)]}, schema=STATE_ARROW)
 
-    return beside_states(prep.rows(), start if by_client else None, prep.shards).applyInArrow(train_shard, STATE_SCHEMA)
+    return with_states(prep, start if by_client else None).applyInArrow(train_shard, STATE_SCHEMA)
 
 
 def average_states(states: DataFrame, *keys: str, by_rows: bool = True) -> DataFrame:
