@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.llm.columns import whole_text
+from tidewatch.sources.tables import materialise
 
 SENTENCE_END = re.compile(r"[.!?,;:]+\s+|\n\s*|[。！？，；：、]+\s*")
 # Thai, Lao, Burmese, Khmer, Japanese and Chinese: scripts that put no spaces between words.
@@ -127,12 +128,16 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
                                            pa.array([n for _, n in rows], pa.int64())], ["text", "n_removed"])
 
     rows = docs.select(F.col(id_col).alias("id"), whole_text(F.col(text_col)).alias("text"))
-    rows = rows.select("id", F.xxhash64("id", "text").alias("key"), F.hash("text", "id").alias("key2"), "text")
-    spans = (rows.select("id", "key", "key2", hashes("text").alias("hashes"))
-             .select("id", "key", "key2", F.posexplode("hashes").alias("at", "hash")))
+    rows = rows.select("id", F.xxhash64("id", "text").alias("key"), "text")
+    # Written once: cutting and hashing sentences costs more than all that follows.
+    hashed = materialise(rows.select("id", "key", hashes("text").alias("hashes")), "spans")
+    spans = hashed.select("id", "key", F.posexplode("hashes").alias("at", "hash"))
     place = F.struct("id", "key", "at")
-    first = spans.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first != last")
+    first = spans.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     repeats = (spans.join(first.select("hash", "first"), "hash").filter(place != F.col("first"))
-               .groupBy("key", "key2").agg(F.collect_set("at").alias("starts")))
-    return (rows.join(repeats, ["key", "key2"], "left").select("id", cut("text", "starts").alias("cut"))
+               .groupBy("id", "key").agg(F.collect_set("at").alias("starts")))
+    # Written too, so that Spark knows its size and moves whole texts only where this table is large.
+    repeats = materialise(repeats.select(F.col("id").alias("copy"), F.col("key").alias("copy_key"), "starts"), "repeats")
+    same = (F.col("key") == F.col("copy_key")) & F.col("id").eqNullSafe(F.col("copy"))
+    return (rows.join(repeats, same, "left").select("id", cut("text", "starts").alias("cut"))
             .select(F.col("id").alias(id_col), "cut.text", "cut.n_removed"))
