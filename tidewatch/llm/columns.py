@@ -41,5 +41,6 @@ def without_rejected(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], i
         F.struct(F.col(f"`{id_col}`").alias("id"), F.monotonically_increasing_id().alias("n")).alias("key"),
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")), "keyed-rows")
     verdicts = judge(keyed.select("key", F.col("row")[text_col].alias("text")))
-    rejected = verdicts.filter(~F.col("kept")).select(F.col("key.n").alias("n"))
+    # Written, so that Spark knows its size: it sends a short list to the rows, and moves the rows only for a long one.
+    rejected = materialise(verdicts.filter(~F.col("kept")).select(F.col("key.n").alias("n")), "rejected")
     return keyed.select(F.col("key.n").alias("n"), "row").join(rejected, "n", "left_anti").select("row.*")
