@@ -156,3 +156,9 @@ def test_empty_tables(no_docs):
     assert encode_documents(no_docs, read_ranks()).count() == 0
     assert score_documents(no_docs, F.lit(False)).count() == 0
     assert identify_languages(no_docs, None).count() == 0
+
+
+def test_number_signs_are_no_letters(spark):
+    docs = spark.createDataFrame([(1, "½ ² ① 7", "x"), (2, "½ é", "x"), (3, "some words", "x")], "doc_id long, text string, lang string")
+    got = identify_languages(docs, train_language_model(docs)).collect()
+    assert {r["doc_id"]: r["lang_pred"] for r in got} == {1: "und", 2: "x", 3: "x"}

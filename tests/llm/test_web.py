@@ -80,6 +80,7 @@ def test_longest_rule_wins_and_hosts_include_subdomains(spark):
             "https://example.org": ("example.org", "", None, "allow"),
             "https://a.com/de": ("a.com", "/de", None, "allow"), "https://a.com/de/": ("a.com", "/de/", "com/de/", "block"),
             "https://x.net/setup.exe": ("x.net", "/setup.exe", None, "block"),
+            "https://x.net/v2.exercises/lesson": ("x.net", "/v2.exercises/lesson", None, "allow"),
             "https://x.net/?u=http://a.com/de/": ("x.net", "/", None, "allow"), "no address": ("", "", None, "allow"),
             "": ("", "", None, "allow"), None: ("", "", None, "allow"), "http://É.org/": ("É.org", "/", "org/", "allow"),
             "http://x.net/" + "a" * 9000 + ".exe": ("x.net", "/" + "a" * 9000 + ".exe", None, "block")}

@@ -11,7 +11,6 @@ two table look-ups per byte instead of one for each byte of each filter.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +22,6 @@ from tidewatch.llm.columns import whole_text
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
-LETTER = re.compile(r"[^\W\d_]")
 FOLD = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 UNKNOWN = "und"
 
@@ -153,7 +151,7 @@ def identify_languages(docs: DataFrame, model: ByteCnn | None, id_col: str = "do
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
                 column = part.column("text").to_pylist()
-                known = [i for i, t in enumerate(column) if model and t and LETTER.search(t)]
+                known = [i for i, t in enumerate(column) if model and t and any(map(str.isalpha, t))]
                 names, scores = [UNKNOWN] * len(column), np.zeros(len(column))
                 if known:
                     texts = [column[i].encode() for i in known]

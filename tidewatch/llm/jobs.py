@@ -23,8 +23,11 @@ from tidewatch.sources.tables import read_table
 
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow",
              "com/de/": "block"}
-# Where no rule speaks: programs, disk images and log-in pages hold no text worth keeping.
-URL_PATTERNS = {"*/*.exe": "block", "*/*.iso": "block", "*/*.apk": "block", "*/login": "block", "*/wp-admin/": "block"}
+# Where no rule speaks: programs, archives, media and pages behind a log-in hold no text worth keeping.
+URL_PATTERNS = dict.fromkeys([
+    "*/*.exe", "*/*.msi", "*/*.apk", "*/*.dmg", "*/*.iso", "*/*.zip", "*/*.tar.gz", "*/*.jpg", "*/*.png", "*/*.gif",
+    "*/*.mp3", "*/*.mp4", "*/login", "*/login/", "*/*/login", "*/signup", "*/cart", "*/checkout/*", "*/wp-admin/*",
+    "*/cgi-bin/*"], "block")
 
 LICENSE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 

@@ -18,15 +18,17 @@ ANY_RUN, ANY_BYTE = -1, -2
 BORDER = 255  # stands between host and path; no UTF-8 text has this byte
 
 
-def url_rule(rule: str) -> list[int]:
+def url_rule(rule: str, whole: bool = False) -> list[int]:
     """``host/path`` as a pattern: it fits the host and its subdomains, and paths that start like its own.
 
+    With ``whole`` it fits only paths that also end like its own.
+
     ``*`` stands for any run of bytes and ``?`` for any one byte.
     """
     host, slash, path = rule.partition("/")
     wild = {ord("*"): ANY_RUN, ord("?"): ANY_BYTE}
     start = [ANY_RUN, ord("."), *(wild.get(b, b) for b in host.lower().encode())]
-    return [*start, BORDER, *(wild.get(b, b) for b in (slash + path).encode()), ANY_RUN]
+    return [*start, BORDER, *(wild.get(b, b) for b in (slash + path).encode()), *([] if whole else [ANY_RUN])]
 
 
 class WildcardAutomaton:
@@ -88,14 +90,16 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], patterns: dict[str, str]
     """Give each URL the verdict of the longest rule that fits it; one row per row of ``pages``.
 
     ``rules`` and ``patterns`` map ``host/path`` texts (see :func:`url_rule`) to
-    verdicts.  Where no rule fits, the longest fitting pattern decides, else
-    ``default``, and ``rule`` is null.
+    verdicts.  A rule fits paths that start like its own, a pattern only whole paths.
+    Where no rule fits, the longest fitting pattern decides, else ``default``, and
+    ``rule`` is null.  Null URLs have an empty host and path, and repeated rows are
+    judged alike.  Long URLs are read to their end.
     """
     longest = lambda named: sorted(named.items(), key=lambda x: (-len(x[0]), x[0]))
     ranked = longest(rules) + longest(patterns or {})
     names = [name for name, _ in longest(rules)] + [None] * (len(ranked) - len(rules) + 1)
     verdicts = [verdict for _, verdict in ranked] + [default]
-    automaton = WildcardAutomaton([url_rule(text) for text, _ in ranked])
+    automaton = WildcardAutomaton([url_rule(text, whole=i >= len(rules)) for i, (text, _) in enumerate(ranked)])
 
     @F.arrow_udf("rule string, verdict string")
     def judge(host: pa.Array, path: pa.Array) -> pa.Array:
