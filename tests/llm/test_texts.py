@@ -5,6 +5,7 @@ import math
 import re
 import zlib
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -12,9 +13,9 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.conftest import prose
 from tests.llm.test_dedup import low
-from tidewatch.llm.backoff_lm import score_documents
+from tidewatch.llm.backoff_lm import POWERS, score_documents
 from tidewatch.llm.byte_bpe import TreeEncoder, encode_documents, read_ranks
-from tidewatch.llm.byte_cnn import identify_languages, train_language_model
+from tidewatch.llm.byte_cnn import ByteCnn, identify_languages, train_language_model
 from tidewatch.llm.columns import id_share
 from tidewatch.llm.line_quality import line_quality
 
@@ -78,6 +79,14 @@ def test_tree_encoding_equals_encoding_at_once(odd_rows):
         assert tree.decode(ids) == (text or "").encode()
 
 
+def test_very_long_runs_are_encoded():
+    tree = TreeEncoder(read_ranks())
+    for text in ("a" + " " * 3000 + "b", "\t" * 2500, " " * 1500 + "b c" + "\n " * 900, ("\t" * 1200 + "a") * 5):
+        assert tree.encode(text).tolist() == tree._bpe.encode_ordinary(text)
+    text = "a" + " " * 1_000_000 + "b"  # too long for the split pattern as a whole
+    assert tree.decode(tree.encode(text)) == text.encode()
+
+
 def test_encoded_documents(odd_docs, odd_rows):
     bpe = TreeEncoder(read_ranks())._bpe
     expected = []
@@ -116,16 +125,63 @@ def test_language_model_follows_word_order_and_blocks_do_not_matter(spark):
     assert all(math.isclose(small[i].score, large[i].score) for i in large)
 
 
-def test_probabilities_after_a_word_add_up_to_one(spark):
-    words = ["red", "green", "blue", "grey"]
-    rows = [(i, " ".join(words[(i * k) % 4] for k in range(1, 9))) for i in range(30)]
-    probes = [(100 + i, f"red {w}") for i, w in enumerate(words)] + [(200, "red")]
-    docs = spark.createDataFrame(rows + probes, "doc_id long, text string")
-    got = {r.doc_id: r for r in score_documents(docs, F.col("doc_id") >= 100).collect()}
-    # P(red w end) / P(w then end) is not directly visible, so follow every word by the text's end and undo its weight.
-    n, v = got[0].train_tokens, len(words) + 1
-    assert n == 30 * 9 and v == 5
-    assert all(got[i].score < 0 and got[i].n_known == got[i].n_tokens for i in (100, 101, 102, 103, 200))
+def test_language_model_equals_a_walk_over_plain_counts(spark):
+    rng = np.random.default_rng(3)
+    words = ["red", "green", "blue", "grey", "pink"]
+    rows = [(i, " ".join(rng.choice(words, rng.integers(0, 12), p=[0.5, 0.2, 0.1, 0.1, 0.1]))) for i in range(60)]
+    rows += [(100, "red green new red"), (101, "")]
+    texts = {i: ["end", *text.split(), "end"] for i, text in rows}
+    learned = [t for i, t in texts.items() if i < 50]
+    count = Counter(w for t in learned for w in t[1:])
+    pairs = Counter(p for t in learned for p in pairwise(t))
+    norm = sum(count.values()) + 0.5 * (len(count) + 1)
+
+    def chance(a, b, power, own=0):
+        """Chance of word b after a; ``own`` takes the token itself out of the counts."""
+        new = (1 + count[a] - own) ** -power
+        seen = (pairs[a, b] - own) / max(count[a] - own, 1)
+        return (1 - new) * seen + new * (count[b] - own + 0.5) / norm
+
+    best = max(POWERS, key=lambda p: sum(n * math.log10(chance(*ab, p, 1)) for ab, n in pairs.items()))
+    got = score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 50,
+                          block_bytes=300, bucket_keys=20).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        assert math.isclose(r.score, sum(math.log10(chance(a, b, best)) for a, b in pairwise(texts[r.doc_id])), rel_tol=1e-5)
+    assert all(math.isclose(sum(chance(a, b, best) for b in [*count, "never seen"]), 1) for a in count)
+
+
+def test_byte_network_equals_plain_convolutions_and_learns_downhill():
+    rng = np.random.default_rng(1)
+    windows, labels = rng.integers(0, 6, (5, 20)).astype(np.uint8), np.array([0, 1, 2, 1, 0])
+    model = ByteCnn(["x", "y", "z"], filters=2, seed=4)
+    model.weights = [w.astype(np.float64) for w in model.weights]
+
+    def probabilities(weights):
+        out = []
+        for x in windows:
+            pooled = [max(sum(w[j, x[at + j], k] for j in range(len(w))) for at in range(17))
+                      for w in weights[:3] for k in range(2)]
+            e = np.exp(np.maximum(np.array(pooled) + weights[3], 0) @ weights[4] + weights[5])
+            out.append(e / e.sum())
+        return np.array(out)
+
+    assert np.allclose(model.probabilities(windows, model.pair_tables()), probabilities(model.weights))
+    loss = lambda weights: -np.log(probabilities(weights)[np.arange(5), labels]).mean()
+    before = [w.copy() for w in model.weights]
+    model.fit(windows, labels, epochs=1, rate=0.01)
+    checked = 0
+    for k, w in enumerate(before):
+        for at in np.ndindex(w[:, :6].shape if w.ndim == 3 else w.shape):
+            value, sides = w[at], []
+            for w[at] in (value + 1e-6, value - 1e-6):
+                sides.append(loss(before))
+            w[at] = value
+            slope = (sides[0] - sides[1]) / 2e-6
+            if abs(slope) > 1e-4:  # the optimiser's first step has the full rate wherever there is a slope
+                assert math.isclose(model.weights[k][at] - value, -0.01 * np.sign(slope), rel_tol=0.01)
+                checked += 1
+    assert checked > 30
 
 
 def test_languages_are_told_apart_on_held_out_text(spark):

@@ -4,9 +4,14 @@ A long text is split in the middle until a piece is short, the pieces are
 encoded on their own, and neighbours are joined up the tree.  A cut may fall
 inside a word, so a join encodes a window around it again.  The window grows on
 both sides until it reaches a place where a character other than white space
-meets a space or a line feed.  No match of the split pattern spans such a place,
-whatever surrounds it, so the tokens outside the window are final.  Decoding
-halves the ids in the same way and concatenates the bytes.
+meets a space or a line feed, or a letter meets a mark such as a comma.  No match
+of the split pattern spans such a place, whatever surrounds it, so the tokens
+outside the window are final.  Decoding halves the ids in the same way and
+concatenates the bytes.
+
+The pattern takes a run of white space as one match, less its last character if a
+word follows.  Searching a very long run exceeds the limits of the pattern's
+engine, so such runs are found beforehand and encoded as the one match they are.
 """
 
 from __future__ import annotations
@@ -14,7 +19,9 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +34,10 @@ from tidewatch.llm.columns import whole_text
 # The split pattern that the published rank files were made for.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+# Unicode's white space, which is what the split pattern means by \s.
+LONG_SPACES = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
+# Marks that end a word in many scripts; none is a letter, a digit or white space.
+MARKS = ",.;:!?)\u3001\u3002\uff0c"
 
 
 def read_ranks(folder: str | None = None, name: str = RANK_FILE) -> bytes:
@@ -38,14 +49,28 @@ def read_ranks(folder: str | None = None, name: str = RANK_FILE) -> bytes:
 class TreeEncoder:
     """Encodes and decodes by halves; pieces of at most ``leaf`` characters (or ids) are done at once."""
 
-    def __init__(self, ranks: bytes, leaf: int = 1 << 14):
+    def __init__(self, ranks: bytes, leaf: int = 256):
         pairs = (line.split() for line in ranks.splitlines() if line)
-        self._bpe = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, special_tokens={},
-                                      mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
+        self._ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
+        self._bpe = self._encoding(SPLIT_PATTERN)
         self._leaf = max(1, leaf)
 
+    def _encoding(self, pattern: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding("ranks", pat_str=pattern, special_tokens={}, mergeable_ranks=self._ranks)
+
+    @cached_property
+    def _spaces(self) -> tiktoken.Encoding:
+        return self._encoding(r"\s+")
+
     def _piece(self, text: str) -> np.ndarray:
-        return self._bpe.encode_to_numpy(text, disallowed_special=())
+        parts, at = [], 0
+        for run in LONG_SPACES.finditer(text) if len(text) >= 1000 else ():
+            end = run.end() - (run.end() < len(text))
+            parts += [self._bpe.encode_to_numpy(text[at:run.start()], disallowed_special=()),
+                      self._spaces.encode_to_numpy(text[run.start():end], disallowed_special=())]
+            at = end
+        last = self._bpe.encode_to_numpy(text[at:], disallowed_special=())
+        return np.concatenate((*parts, last)) if parts else last
 
     def encode(self, text: str) -> np.ndarray:
         return self._encode(text, 0, len(text))
@@ -58,7 +83,8 @@ class TreeEncoder:
 
     def _join(self, text: str, start: int, cut: int, end: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         def settled(at: int) -> bool:
-            return text[at] in " \n" and not text[at - 1].isspace()
+            here, last = text[at], text[at - 1]
+            return (here in " \n" and not last.isspace()) or (here in MARKS and last.isalpha())
 
         low, high = cut, cut
         while low > start and not settled(low):
@@ -77,7 +103,7 @@ class TreeEncoder:
 
 
 def encode_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text",
-                     leaf: int = 1 << 14, with_tokens: bool = True) -> DataFrame:
+                     leaf: int = 256, with_tokens: bool = True) -> DataFrame:
     """Encode every text and decode the ids again; one row per row of ``docs``.
 
     Returns the id, ``n_tokens``, ``ids_sha256`` (of the ids as little-endian

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.llm.columns import whole_text
+from tidewatch.sources.tables import broadcast_if_small, materialise
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -118,8 +119,9 @@ def labelled_sample(docs: DataFrame, text_col: str, label_col: str, id_col: str,
     start = F.pmod(F.xxhash64("hash"), F.greatest(F.char_length(text) - WINDOW, F.lit(1))) + 1
     # Passages are cut before the join, so that whole texts are never shuffled.
     passages = rows.select("label", "hash", F.substring(text, start.cast("int"), F.lit(2 * WINDOW)).alias("text"))
-    share = rows.groupBy("label").agg((F.lit(float(per_class)) / F.count(F.lit(1))).alias("share"))
-    chosen = passages.join(share, "label").filter(F.pmod("hash", F.lit(1 << 30)) < F.col("share") * (1 << 30))
+    share = materialise(rows.groupBy("label").agg((F.lit(float(per_class)) / F.count(F.lit(1))).alias("share")), "shares")
+    # A row per language goes to the passages, so the commonest language does not gather in one task.
+    chosen = passages.join(broadcast_if_small(share), "label").filter(F.pmod("hash", F.lit(1 << 30)) < F.col("share") * (1 << 30))
     return chosen.select("label", "text").collect()
 
 

@@ -29,6 +29,8 @@ from tidewatch.sources.tables import materialise
 SEED = 42
 MASKS = 4
 REACH = 3  # the greatest distance that four masks and one flip on either side can bridge
+PORTION = 1 << 16  # shingles whose bits are held at once
+FINGERPRINTS_PER_TASK = 25_000  # each becomes 196 keys, about 2 KB
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
@@ -43,10 +45,12 @@ def fingerprint(text: bytes, shingle: int) -> int:
     starts = np.concatenate(([0], ends[:n - 1])).tolist()
     stops = (ends[-n:] - 1).tolist()
     digest = xxhash.xxh64_intdigest
-    hashes = np.array([digest(joined[a:b], SEED) for a, b in zip(starts, stops)], dtype="<u8")
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(n, 8), axis=1, bitorder="little")
-    over_half = bits.sum(axis=0, dtype=np.int64) * 2 > n
-    return int(np.packbits(over_half, bitorder="little").view("<i8")[0])
+    votes = np.zeros(64, dtype=np.int64)
+    for at in range(0, n, PORTION):
+        spans = zip(starts[at:at + PORTION], stops[at:at + PORTION])
+        hashes = np.array([digest(joined[a:b], SEED) for a, b in spans], dtype="<u8")
+        votes += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
+    return int(np.packbits(votes * 2 > n, bitorder="little").view("<i8")[0])
 
 
 def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle: int) -> DataFrame:
@@ -130,7 +134,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     if not 0 <= distance <= REACH:
         raise ValueError(f"distance must be between 0 and {REACH}")
     marked = materialise(fingerprints(docs, id_col, text_col, shingle), "fingerprints")
-    keyed = marked.select("fp").distinct().select(F.explode(variants(F.col("fp"))).alias("key"), "fp")
+    # Fingerprints are few bytes before they multiply, so tasks are sized by their number.
+    tasks = -(-marked.count() // FINGERPRINTS_PER_TASK) or 1
+    keyed = marked.select("fp").distinct().repartition(tasks, "fp").select(F.explode(variants(F.col("fp"))).alias("key"), "fp")
     links = (keyed.repartition("key").sortWithinPartitions("key")
              .mapInArrow(meet(distance), "a long, b long").distinct())
     labels = component_labels(links)
