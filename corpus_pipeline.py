@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.llm.byte_bpe import encode_documents, read_ranks
-from tidewatch.llm.columns import without_rejected
+from tidewatch.llm.columns import in_stored_order, without_rejected
 from tidewatch.llm.content_sort import exact_groups
 from tidewatch.llm.line_quality import line_quality
 from tidewatch.llm.mixing import mix_sources, tempered_parts
 from tidewatch.llm.simhash import near_duplicates
-from tidewatch.sources.tables import in_stored_order, materialise, read_table
+from tidewatch.sources.tables import materialise, read_table
 
 
 def keep_good_lines(_spark: SparkSession, docs: DataFrame, _data_dir: str) -> DataFrame:

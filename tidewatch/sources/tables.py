@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 BROADCAST_ROW_LIMIT = 1_000_000
 
@@ -53,25 +51,6 @@ def materialise(df: DataFrame, name: str = "table") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def in_stored_order(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``df`` as ``row``, ``file`` and ``row_index``, and a table of each file's first position (``file``, ``start``).
-
-    Spark packs files into partitions by size, so only file names and row indexes
-    tell in which order a sorted table was written.  A table that does not come
-    from files is written first.
-    """
-    try:
-        df.select("_metadata.row_index")
-    except AnalysisException:
-        df = materialise(df, "ordered")
-    rows = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"),
-                     F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row_index"))
-    # One row per file, so one task can add them up.
-    part = F.regexp_extract("file", r"part-(\d+)[^/]*$", 1).try_cast("long")
-    counts = rows.groupBy("file").agg(F.count(F.lit(1)).alias("n"))
-    return rows, counts.select("file", (F.sum("n").over(Window.orderBy(part, "file")) - F.col("n")).alias("start"))
-
-
 def with_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row table (a global aggregate) to every row of ``df``.
 
