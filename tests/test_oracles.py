@@ -42,6 +42,7 @@ CASES = [
     (flows.flag_confusion_counts, flows.FLAG_CONFUSION_COUNTS_SQL, _MODEL_TABLES),
     (flows.anomaly_rate_by_sensor, flows.ANOMALY_RATE_BY_SENSOR_SQL, _MODEL_TABLES + ["sensors"]),
     (flows.flagged_flows_by_hour, flows.FLAGGED_FLOWS_BY_HOUR_SQL, _MODEL_TABLES),
+    (flows.flagged_flow_incidents, flows.FLAGGED_FLOW_INCIDENTS_SQL, _MODEL_TABLES),
     (flows.per_sensor_error_thresholds, flows.PER_SENSOR_ERROR_THRESHOLDS_SQL, _MODEL_TABLES),
     (flows.top_anomalous_flows, flows.TOP_ANOMALOUS_FLOWS_SQL, _MODEL_TABLES),
     (flows.scale_flows_with_saved_scaler, flows.SCALE_FLOWS_WITH_SAVED_SCALER_SQL, _MODEL_TABLES),

@@ -28,10 +28,14 @@ def test_classify_flows_matches_the_flow_job(spark, sf001):
     from tidewatch.operators.cleaning import FLOW_FEATURES
 
     padded = raw.select(*[F.col(c).alias(" " + c) for c in FLOW_FEATURES], F.col("label").alias(" Label"))
-    _, _, acc = pl.classify_flows(padded, label="Label")
+    _, scored, acc = pl.classify_flows(padded, label="Label")
     want = flow_intrusion_classification(spark, sf001).first()
     got = acc.first()
     assert (got.n_rows, got.n_correct) == (want.n_rows, want.n_correct)
+    benign = sum((r.label or "").strip(" ") == "BENIGN" for r in raw.select("label").collect())
+    table = scored.select("Label", "prediction").toPandas()
+    assert table["Label"].sum() == benign
+    assert got.n_correct == (table["Label"] == table["prediction"]).sum() > 0.5 * len(table)
 
 
 def test_detect_anomalies_flags_planted_outliers(spark):
@@ -73,3 +77,5 @@ def test_compress_images_round_trip_shapes(spark):
     assert len(rows) == 12
     assert all(len(r.reconstruction) == 8 and all(len(x) == 8 for x in r.reconstruction) for r in rows)
     assert all(0 < v < 1 for r in rows for x in r.reconstruction for v in x)
+    pixels = {i: np.array(image) / 255 for i, image in imgs}
+    assert all(r.error == pytest.approx(((pixels[r.image_id] - np.array(r.reconstruction)) ** 2).mean()) for r in rows)

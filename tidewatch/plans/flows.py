@@ -25,6 +25,7 @@ from tidewatch.operators import features as feat
 from tidewatch.operators import inference as inf
 from tidewatch.operators import scoring as sc
 from tidewatch.operators.cleaning import FLOW_FEATURES, clean_flows, clean_table
+from tidewatch.operators.incidents import with_incidents
 from tidewatch.sources.models import Autoencoder, load_model
 from tidewatch.sources.tables import broadcast_if_small, materialise, read_table, spread, with_one_row
 from tidewatch.workspace import new_work_dir
@@ -328,6 +329,20 @@ def flagged_flows_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("flag_rate", F.col("n_flagged") / F.col("n_rows"))
 
 
+def flagged_flow_incidents(spark: SparkSession, data_dir: str, gap_minutes: int = 10) -> DataFrame:
+    """Bursts of flagged flows per sensor, for review as one incident each.
+
+    A flagged flow that starts at most ``gap_minutes`` after the sensor's flagged
+    flow before it belongs to the same incident.  Copies and re-sent flows count once.
+    """
+    scored = flagged_flows(spark, data_dir, keep=("flow_id", "sensor_id", "start_time", "dst_ip"))
+    flagged = materialise(scored.filter("flag = 1").drop("flag"), "flagged-flows")
+    return with_incidents(flagged, "sensor_id", "start_time", gap_minutes * 60, "first_start") \
+        .groupBy("sensor_id", "first_start").agg(
+            F.max("start_time").alias("last_start"), F.countDistinct("flow_id").alias("n_flows"),
+            F.countDistinct("dst_ip").alias("n_targets"), F.max("error").alias("max_error"))
+
+
 def per_sensor_error_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's exact 95th-percentile error and the flows above it."""
     errors = materialise(scored_flows(spark, data_dir, keep=("sensor_id",)))
@@ -510,7 +525,7 @@ WITH w AS (
 ), spec AS (
   SELECT scaler_min AS lo, scaler_max AS hi FROM model_specs WHERE model_id = 'flows-tiny-v1'
 ), x AS (
-  SELECT flow_id, sensor_id, start_time, ingested_at, label AS raw_label, {_SQL_BENIGN} AS label,
+  SELECT flow_id, sensor_id, start_time, ingested_at, dst_ip, label AS raw_label, {_SQL_BENIGN} AS label,
          [{", ".join(_sql_clean(c) for c in FLOW_FEATURES)}] AS raw
   FROM flow_records
 ), s AS (
@@ -557,6 +572,17 @@ FLAGGED_FLOWS_BY_HOUR_SQL = _SQL_TINY_ERRORS + """
 SELECT to_timestamp(floor(epoch(start_time) / 3600) * 3600) AS hour, count(*) AS n_rows, sum(flag) AS n_flagged,
        sum(flag) / count(*) AS flag_rate
 FROM flagged GROUP BY 1"""
+FLAGGED_FLOW_INCIDENTS_SQL = _SQL_TINY_ERRORS + """
+, gaps AS (
+  SELECT *, CASE WHEN start_time <= lag(start_time) OVER (PARTITION BY sensor_id ORDER BY start_time)
+                                    + INTERVAL 10 MINUTE THEN 0 ELSE 1 END AS begins
+  FROM flagged WHERE flag = 1
+), numbered AS (
+  SELECT *, sum(begins) OVER (PARTITION BY sensor_id ORDER BY start_time) AS incident FROM gaps
+)
+SELECT sensor_id, min(start_time) AS first_start, max(start_time) AS last_start, count(DISTINCT flow_id) AS n_flows,
+       count(DISTINCT dst_ip) AS n_targets, max(error) AS max_error
+FROM numbered GROUP BY sensor_id, incident"""
 PER_SENSOR_ERROR_THRESHOLDS_SQL = _SQL_TINY_ERRORS + """
 , t AS (SELECT sensor_id, count(*) AS n_rows, quantile_cont(error, 0.95) AS threshold FROM err GROUP BY sensor_id)
 SELECT t.sensor_id, t.n_rows, t.threshold, count(*) FILTER (WHERE e.error > t.threshold) AS n_above
