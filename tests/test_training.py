@@ -188,3 +188,23 @@ def test_rows_stay_in_their_buckets_when_clients_train_alone(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert {c: r["n_rows"] for c, r in trained.items()} == {None: 67, 1: 67, 2: 66}
     assert all(r["steps"] == 2 for r in trained.values())
+
+
+def test_shards_grow_with_the_rows_and_each_has_a_bucket(spark, monkeypatch):
+    monkeypatch.setattr(tr, "ROWS_PER_SHARD", 25)
+    with tr.prepare(frame(spark, vectors(400)), "x", D, None, None) as prep:
+        assert prep.shards == 16 and prep.n_rows == 400
+        files = spark.table(prep.table).select("shard", F.input_file_name().alias("file")).distinct()
+        per_file = files.groupBy("file").count().agg(F.max("count")).first()[0]
+    assert per_file == 1
+    assert tr.filled_shards(frame(spark, vectors(400)), "client") == tr.SHARDS
+
+
+def test_single_precision_trains_as_well_and_spares_large_values(spark):
+    df = frame(spark, vectors(300))
+    double, _ = tr.fit_autoencoder(df, "x", MODEL, epochs=2, batch_size=16, seed=5)
+    single, history = tr.fit_autoencoder(df, "x", MODEL, epochs=2, batch_size=16, seed=5, single=True)
+    assert all(np.allclose(a, b, atol=1e-3) for a, b in zip(double.weights, single.weights))
+    assert [h.loss for h in history] == [None, None]
+    assert _nn.narrowed(np.array([[1e10]])).dtype == np.float32
+    assert _nn.narrowed(np.array([[1.0, -1e200]])).dtype == np.float64

@@ -19,10 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch._nn import Adam, cnn_gradients, cnn_shapes
-from tidewatch.operators.training import WINDOW_ROWS, State, flatten, prepare, windows, with_states
+from tidewatch.operators.training import ROWS_PER_SHARD, WINDOW_ROWS, State, flatten, packed_vectors, prepare, windows, with_states
 from tidewatch.sources.models import new_version
 
-ROWS_PER_SHARD = 65_536  # 256 batches
 ROWS_AT_ONCE = 64  # rows whose activations are held at a time
 # A copy of the network with its optimiser's moments fills megabytes, so it travels as parts of packed numbers.
 PART_VALUES = 1 << 18
@@ -109,7 +108,7 @@ def fit_sequence_classifier(df: DataFrame, x: str, label: str, classes: list[str
                 weights = [w.copy() for w in start.weights]
                 adam = Adam(weights, start.m, start.v, start.steps)
                 n, loss = 0, 0.0
-                for part, held in enumerate(windows(batches, length + 1, WINDOW_ROWS)):
+                for part, held in enumerate(windows(packed_vectors(batches, length + 1), length + 1, WINDOW_ROWS)):
                     n += len(held)
                     loss += train_batches(held, weights, adam, np.random.default_rng([seed, shard, epoch, part]), batch_size)
                 flat = flatten([*weights, *adam.m, *adam.v]).astype(np.float32)
