@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -208,3 +210,16 @@ def test_single_precision_trains_as_well_and_spares_large_values(spark):
     assert [h.loss for h in history] == [None, None]
     assert _nn.narrowed(np.array([[1e10]])).dtype == np.float32
     assert _nn.narrowed(np.array([[1.0, -1e200]])).dtype == np.float64
+
+
+def test_measuring_wide_rows_takes_little_memory():
+    x = np.random.default_rng(0).random((8_192, 784))
+    weights = _nn.glorot_init([784, 32, 784], np.random.default_rng(1))
+    tracemalloc.start()
+    try:
+        error = _nn.row_squared_error(x, weights, ["relu", "sigmoid"])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < x.nbytes
+    assert error[-1] == pytest.approx(np.mean((x[-1:] - _nn.forward(x[-1:], weights, ["relu", "sigmoid"])) ** 2))
