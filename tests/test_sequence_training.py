@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tidewatch._nn import cnn_gradients, cnn_layers, cnn_shapes
+from tidewatch._nn import cnn_gradients, cnn_layers, cnn_shapes, conv1d_same
 from tidewatch.operators import sequence_training as st
 from tidewatch.operators.inference import score_cnn
 from tidewatch.plans.sequences import flow_sequence_cnn_training
@@ -30,6 +30,25 @@ def test_gradients_equal_finite_differences():
             assert (ends[0] - ends[1]) / 2e-6 == pytest.approx(g[place], rel=1e-4, abs=1e-6)
 
 
+@pytest.mark.parametrize("channels", [1, 2])
+def test_convolution_equals_its_definition(channels):
+    rng = np.random.default_rng(3)
+    x, kernel, bias = rng.normal(size=(2, 6, channels)), rng.normal(size=(3, channels, 4)), rng.normal(size=4)
+    padded = np.pad(x, ((0, 0), (1, 1), (0, 0)))
+    want = [[np.einsum("wc,wcf->f", row[i:i + 3], kernel) + bias for i in range(6)] for row in padded]
+    assert conv1d_same(x, kernel, bias) == pytest.approx(np.array(want))
+
+
+def test_a_large_table_of_traces_keeps_many_cores_busy(spark, monkeypatch):
+    """Invented traces: 40,000 of them fill three shards."""
+    shards = []
+    monkeypatch.setattr(st, "prepare", lambda rows, x, width, client, n, name: shards.append(n) or 1 / 0)
+    rows = spark.range(40_000).selectExpr("array_repeat(0.5D, 8) steps", "'flat' name")
+    with pytest.raises(ZeroDivisionError):
+        st.fit_sequence_classifier(rows, "steps", "name", CLASSES, 8, 4)
+    assert shards == [3]
+
+
 @pytest.fixture(scope="module")
 def traces(spark):
     """Invented traces of 8 steps whose class is their slope, with rows that cannot be used."""

@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch._nn import Adam, cnn_gradients, cnn_shapes
-from tidewatch.operators.training import ROWS_PER_SHARD, WINDOW_ROWS, State, flatten, packed_vectors, prepare, windows, with_states
+from tidewatch.operators.training import WINDOW_ROWS, State, flatten, packed_vectors, prepare, windows, with_states
 from tidewatch.sources.models import new_version
 
+ROWS_PER_SHARD = 16_384  # 64 batches: a trace costs about a hundred times as much as a row of an autoencoder
 ROWS_AT_ONCE = 64  # rows whose activations are held at a time
 # A copy of the network with its optimiser's moments fills megabytes, so it travels as parts of packed numbers.
 PART_VALUES = 1 << 18
@@ -62,7 +63,7 @@ def train_batches(x: np.ndarray, weights: list[np.ndarray], adam: Adam, rng: np.
             rows = batch[start:start + ROWS_AT_ONCE]
             loss, part = cnn_gradients(rows[:, :-1].astype(np.float32), rows[:, -1].astype(int), weights)
             total += loss
-            grads = part if grads is None else [a + b for a, b in zip(grads, part)]
+            grads = part if grads is None else [np.add(a, b, out=a) for a, b in zip(grads, part)]
         adam.step(weights, [g / np.float32(len(batch)) for g in grads])
     return total
 
