@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tidewatch import _nn
 from tidewatch.operators import training as tr
+from tidewatch.operators.cleaning import FLOW_FEATURES
+from tidewatch.plans import training_jobs
 from tidewatch.sources.models import new_autoencoder
 
 D = 6
@@ -223,3 +225,29 @@ def test_measuring_wide_rows_takes_little_memory():
         tracemalloc.stop()
     assert peak < x.nbytes
     assert error[-1] == pytest.approx(np.mean((x[-1:] - _nn.forward(x[-1:], weights, ["relu", "sigmoid"])) ** 2))
+
+
+def test_federated_flows_are_cleaned_once(spark, tmp_path, monkeypatch):
+    """Training reads written numbers; a plan that still parses text would do so for every use of a row's vector."""
+    columns = [F.col("id").cast("string").alias(c) for c in [*FLOW_FEATURES, "label"]]
+    spark.range(30).select(F.col("id").alias("flow_id"), *columns).write.parquet(f"{tmp_path}/flow_records.parquet")
+    plans = []
+    fit = tr.fit_federated
+
+    def watched(df, *args, **settings):
+        plans.append(df._jdf.queryExecution().toString())
+        return fit(df, *args, **settings)
+
+    monkeypatch.setattr(tr, "fit_federated", watched)
+    rounds = training_jobs.flow_epoch_federated_training(spark, str(tmp_path), rounds=1).collect()
+    assert [(r["round"], r.n_rows) for r in rounds] == [(1, 30)]
+    assert len(plans) == 1 and "RLIKE" not in plans[0].upper()
+
+
+def test_every_round_but_the_first_measures_the_model_before_it(spark, monkeypatch):
+    measured, run_pass = [], tr.run_pass
+    monkeypatch.setattr(tr, "run_pass", lambda *a, **k: measured.append(k.get("measure", True)) or run_pass(*a, **k))
+    x = vectors(60)
+    _, history = tr.fit_federated(frame(spark, x), "x", "client", MODEL, rounds=2, batch_size=16, seed=5, shards=1)
+    assert measured == [False, True, True]
+    assert all(h.loss > 0 for h in history)
