@@ -251,3 +251,10 @@ def test_every_round_but_the_first_measures_the_model_before_it(spark, monkeypat
     _, history = tr.fit_federated(frame(spark, x), "x", "client", MODEL, rounds=2, batch_size=16, seed=5, shards=1)
     assert measured == [False, True, True]
     assert all(h.loss > 0 for h in history)
+
+
+def test_sigmoid_is_accurate_and_finite_for_large_values():
+    z = np.array([-800.0, -40.0, -1.0, 0.0, 1.0, 40.0, 800.0])
+    with np.errstate(over="raise"):
+        got = _nn.activate("sigmoid", z)
+    np.testing.assert_allclose(got, np.exp(-np.logaddexp(0.0, -z)), rtol=1e-14, atol=1e-300)
