@@ -5,12 +5,14 @@ from __future__ import annotations
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tidewatch import _nn
 from tidewatch.operators import training as tr
 from tidewatch.operators.cleaning import FLOW_FEATURES
+from tidewatch.operators.inference import list_to_matrix
 from tidewatch.plans import training_jobs
 from tidewatch.sources.models import new_autoencoder
 
@@ -132,6 +134,24 @@ def test_each_client_trains_its_own_model(spark):
         assert error == pytest.approx(mean_error(rows[(client, 0)], models[client]), rel=1e-9)
 
 
+def test_prepared_rows_serve_both_training_and_scoring(spark):
+    df = frame(spark, vectors(90), [None if i % 3 == 0 else i % 3 for i in range(90)])
+    with tr.prepare(df, "x", D, "client", 2) as rows:
+        weights = tr.fit_per_client(rows, "x", "client", MODEL, epochs=1, batch_size=16, seed=5)
+        errors = tr.client_errors(rows, "x", "client", weights, MODEL)
+    apart = tr.client_errors(df, "x", "client", weights, MODEL, shards=3)
+    found, want = (sorted((r.client_id or 0, r.error) for r in e.collect()) for e in (errors, apart))
+    assert len(found) == 90 and np.allclose(found, want, rtol=1e-12)
+
+
+def test_part_of_a_list_column_is_read_as_that_part():
+    whole = pa.array([[9.0, 9.0], [1.0, 2.0], [3.0, 4.0], None, [5.0, None]], pa.list_(pa.float64()))
+    m, ok = list_to_matrix(whole.slice(1, 2), 2)
+    assert m.tolist() == [[1.0, 2.0], [3.0, 4.0]] and ok.all()
+    m, ok = list_to_matrix(whole.slice(2), 2)
+    assert m[0].tolist() == [3.0, 4.0] and ok.tolist() == [True, False, False]
+
+
 @pytest.mark.parametrize("weighted", [False, True])
 def test_a_federated_round_averages_local_updates(spark, weighted):
     x = vectors(100)
